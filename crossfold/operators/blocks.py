@@ -195,3 +195,95 @@ def reject_malformed_blocks(blocks: DataFrame, layout: Layout = DEFAULT_LAYOUT)
     return attrs.select(
         *BLOCK_KEY, "title", reject_reason(F.col("geo_row"), F.col("header_row")).alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+# DuckDB statements for the block operators, over a view named sheet_grid. BLOCK_ROWS_SQL
+# de-duplicates the grid, finds the anchors and cuts the blocks; ``lab`` is column B.
+BLOCK_ROWS_SQL = """
+WITH g AS (SELECT sheet_id, row_idx, any_value(cells) AS cells FROM sheet_grid GROUP BY sheet_id, row_idx),
+pat(product) AS (VALUES ('ÓLEO DIESEL TOTAL'), ('GLP TOTAL')),
+a AS (SELECT g.sheet_id, g.row_idx AS anchor_idx, pat.product, coalesce(g.cells[2], '') AS title
+      FROM g JOIN pat ON contains(coalesce(g.cells[2], ''), pat.product)),
+b AS (SELECT a.sheet_id, a.anchor_idx, a.product, g.row_idx, g.cells,
+             coalesce(g.cells[2], '') AS lab, coalesce(g.cells[3], '') AS c3
+      FROM a JOIN g ON g.sheet_id = a.sheet_id AND g.row_idx BETWEEN a.anchor_idx AND a.anchor_idx + 17),
+attrs AS (
+    SELECT sheet_id, anchor_idx, product,
+           arg_min(lab, row_idx) AS title,
+           min(row_idx) FILTER (WHERE contains(lab, 'FED') OR contains(lab, 'REG')) AS geo_row,
+           arg_min(c3, row_idx) FILTER (WHERE contains(lab, 'FED') OR contains(lab, 'REG')) AS geo_cell,
+           min(row_idx) FILTER (WHERE lab = 'Dados') AS header_row,
+           arg_min(cells, row_idx) FILTER (WHERE lab = 'Dados') AS header
+    FROM b GROUP BY ALL
+),
+years AS (
+    SELECT sheet_id, anchor_idx, product, CAST(i - 1 AS INTEGER) AS position, header[i] AS year
+    FROM attrs, LATERAL generate_series(1, len(header)) AS t(i)
+    WHERE header IS NOT NULL AND i >= 3
+      AND header[i] IN (SELECT CAST(y AS VARCHAR) FROM range(1995, 2023) AS r(y))
+)
+"""
+
+FIND_ANCHORS_SQL = BLOCK_ROWS_SQL + "SELECT sheet_id, anchor_idx, product, title FROM a"
+
+SLICE_BLOCKS_SQL = BLOCK_ROWS_SQL + "SELECT sheet_id, anchor_idx, product, row_idx, cells FROM b"
+
+FILTER_GEO_ROWS_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, row_idx, cells FROM b WHERE contains(lab, 'FED') OR contains(lab, 'REG')
+"""
+
+FILTER_HEADER_ROWS_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, row_idx, cells FROM b WHERE lab = 'Dados'
+"""
+
+FILTER_MONTH_ROWS_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, row_idx, cells FROM b
+WHERE upper(lab) IN ('JANEIRO','FEVEREIRO','MARÇO','ABRIL','MAIO','JUNHO','JULHO','AGOSTO','SETEMBRO','OUTUBRO','NOVEMBRO','DEZEMBRO')
+"""
+
+BLOCK_UNIT_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, title, nullif(trim(string_split(title, '(')[-1], ')'), '') AS unit FROM attrs
+"""
+
+BLOCK_GEOGRAPHY_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, geo_row, nullif(trim(string_split(geo_cell, '(')[-1], ')'), '') AS uf FROM attrs
+"""
+
+SELECT_YEAR_COLUMNS_SQL = BLOCK_ROWS_SQL + "SELECT sheet_id, anchor_idx, product, position, year FROM years"
+
+PROMOTE_HEADER_SQL = BLOCK_ROWS_SQL + """
+SELECT b.sheet_id, b.anchor_idx, b.product, b.row_idx, CAST(i - 1 AS INTEGER) AS position, b.lab AS label,
+       a.header[i] AS name, coalesce(b.cells[i], '') AS value
+FROM b JOIN attrs a USING (sheet_id, anchor_idx, product), LATERAL generate_series(3, len(a.header)) AS t(i)
+WHERE a.header IS NOT NULL AND a.header[i] <> ''
+"""
+
+REJECT_MALFORMED_BLOCKS_SQL = BLOCK_ROWS_SQL + """
+SELECT sheet_id, anchor_idx, product, title,
+       CASE WHEN geo_row IS NULL AND header_row IS NULL THEN 'neither'
+            WHEN geo_row IS NULL THEN 'no_geography' ELSE 'no_header' END AS reason
+FROM attrs WHERE geo_row IS NULL OR header_row IS NULL
+"""
+
+# Month-row cells under year columns of accepted blocks, shared by the cell-level statements.
+BLOCK_CELLS_SQL = BLOCK_ROWS_SQL + """
+, cells AS (
+    SELECT b.sheet_id, b.anchor_idx, b.product, b.row_idx, upper(b.lab) AS dados, y.position, y.year,
+           coalesce(b.cells[y.position + 1], '') AS value,
+           nullif(trim(string_split(a.title, '(')[-1], ')'), '') AS unit,
+           nullif(trim(string_split(a.geo_cell, '(')[-1], ')'), '') AS uf
+    FROM b JOIN attrs a USING (sheet_id, anchor_idx, product) JOIN years y USING (sheet_id, anchor_idx, product)
+    WHERE a.geo_row IS NOT NULL AND a.header_row IS NOT NULL
+      AND upper(b.lab) IN ('JANEIRO','FEVEREIRO','MARÇO','ABRIL','MAIO','JUNHO','JULHO','AGOSTO','SETEMBRO','OUTUBRO','NOVEMBRO','DEZEMBRO')
+),
+mrows AS (
+    SELECT b.sheet_id, b.anchor_idx, b.product, b.row_idx, upper(b.lab) AS dados,
+           nullif(trim(string_split(a.title, '(')[-1], ')'), '') AS unit,
+           nullif(trim(string_split(a.geo_cell, '(')[-1], ')'), '') AS uf
+    FROM b JOIN attrs a USING (sheet_id, anchor_idx, product)
+    WHERE a.geo_row IS NOT NULL AND a.header_row IS NOT NULL
+      AND upper(b.lab) IN ('JANEIRO','FEVEREIRO','MARÇO','ABRIL','MAIO','JUNHO','JULHO','AGOSTO','SETEMBRO','OUTUBRO','NOVEMBRO','DEZEMBRO')
+)
+"""
+
+NUMBER_SQL = "regexp_full_match(value, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from crossfold.functions import is_number, month_index, month_start, to_number
 from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, FACT_COLUMNS, Layout
 from crossfold.operators.blocks import (
+    BLOCK_CELLS_SQL,
+    NUMBER_SQL,
     annotate_blocks,
     is_month_row,
     label,
@@ -128,3 +130,37 @@ def wide_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         F.upper(label(layout)).alias("dados"),
         *[F.try_element_at(by_year, F.lit(y)).alias(f"{layout.prefix}{y}") for y in layout.years],
     )
+
+
+EXTRACT_CROSSTABS_SQL = BLOCK_CELLS_SQL + """
+, firsts AS (SELECT *, row_number() OVER (PARTITION BY sheet_id, anchor_idx, product, row_idx, year ORDER BY position) AS k
+             FROM cells)
+SELECT m.sheet_id, m.anchor_idx, m.product, m.row_idx, m.unit, m.uf, m.dados,
+""" + ",\n".join(
+    f"       max(CASE WHEN f.year = '{y}' AND f.k = 1 AND {NUMBER_SQL.replace('value', 'f.value')} "
+    f"THEN CAST(f.value AS DOUBLE) END) AS cl_{y}"
+    for y in range(1995, 2023)
+) + """
+FROM mrows m LEFT JOIN firsts f USING (sheet_id, anchor_idx, product, row_idx)
+GROUP BY m.sheet_id, m.anchor_idx, m.product, m.row_idx, m.unit, m.uf, m.dados
+"""
+
+UNPIVOT_YEARS_SQL = BLOCK_CELLS_SQL + f"""
+, firsts AS (SELECT *, row_number() OVER (PARTITION BY sheet_id, anchor_idx, product, row_idx, year ORDER BY position) AS k
+             FROM cells)
+SELECT sheet_id, anchor_idx, product, row_idx, unit, uf, dados, year, CAST(value AS DOUBLE) AS volume
+FROM firsts WHERE k = 1 AND {NUMBER_SQL}
+"""
+
+QUARANTINE_NON_NUMERIC_CELLS_SQL = BLOCK_CELLS_SQL + f"""
+SELECT sheet_id, anchor_idx, product, row_idx, year, value FROM cells WHERE value <> '' AND NOT {NUMBER_SQL}
+"""
+
+# The facts of every sheet, without the load time.
+SHEET_FACTS_SQL = BLOCK_CELLS_SQL + f"""
+SELECT make_date(CAST(year AS INTEGER),
+                 list_position(['JANEIRO','FEVEREIRO','MARÇO','ABRIL','MAIO','JUNHO','JULHO','AGOSTO',
+                                'SETEMBRO','OUTUBRO','NOVEMBRO','DEZEMBRO'], dados), 1) AS year_month,
+       uf, product, unit, CAST(value AS DOUBLE) AS volume
+FROM cells WHERE {NUMBER_SQL}
+"""

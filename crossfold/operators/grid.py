@@ -40,3 +40,17 @@ def sheet_profile(grid: DataFrame) -> DataFrame:
         F.max("row_idx").alias("last_row"),
         F.max("width").cast("int").alias("width"),
     )
+
+
+DEDUPE_GRID_ROWS_SQL = """
+SELECT sheet_id, row_idx, any_value(cells) AS cells, count(*) AS copies FROM sheet_grid GROUP BY sheet_id, row_idx
+"""
+
+SHEET_PROFILE_SQL = """
+WITH r AS (SELECT sheet_id, row_idx, count(*) AS copies, max(len(cells)) AS width,
+                  bool_and(len(list_filter(cells, lambda x: x <> '')) = 0) AS blank
+           FROM sheet_grid GROUP BY sheet_id, row_idx)
+SELECT sheet_id, count(*) AS rows, sum(copies) - count(*) AS repeats, count(*) FILTER (WHERE blank) AS blank_rows,
+       min(row_idx) AS first_row, max(row_idx) AS last_row, CAST(max(width) AS INTEGER) AS width
+FROM r GROUP BY sheet_id
+"""

@@ -10,7 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfold.operators import approx as ax
+from crossfold.operators import blocks as bx
 from crossfold.operators import facts as fx
+from crossfold.operators import grid as gx
+from crossfold.operators import groups as grp
+from crossfold.operators import quality as qx
+from crossfold.operators.cells import wide_rows
+from crossfold.plans import extraction as ex
 from crossfold.sources.tables import read_table
 
 
@@ -87,3 +94,115 @@ def volume_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.preview_facts(_history(spark, tables_dir))
+
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ax.approx_volume_quantiles(_history(spark, tables_dir))
+
+
+# ---- sheets and blocks --------------------------------------------------------------
+
+
+def _grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sheet_grid")
+
+
+def _blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.slice_blocks(_grid(spark, tables_dir))
+
+
+def dedupe_grid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gx.dedupe_grid_rows(_grid(spark, tables_dir))
+
+
+def sheet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gx.sheet_profile(_grid(spark, tables_dir))
+
+
+def find_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.find_anchors(_grid(spark, tables_dir))
+
+
+def slice_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _blocks(spark, tables_dir)
+
+
+def filter_geo_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.filter_geo_rows(_blocks(spark, tables_dir))
+
+
+def filter_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.filter_header_rows(_blocks(spark, tables_dir))
+
+
+def filter_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.filter_month_rows(_blocks(spark, tables_dir))
+
+
+def select_year_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.select_year_columns(_blocks(spark, tables_dir))
+
+
+def block_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.block_unit(_blocks(spark, tables_dir))
+
+
+def block_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.block_geography(_blocks(spark, tables_dir))
+
+
+def promote_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.promote_header(_blocks(spark, tables_dir))
+
+
+def reject_malformed_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bx.reject_malformed_blocks(_blocks(spark, tables_dir))
+
+
+def quarantine_non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qx.quarantine_non_numeric_cells(_grid(spark, tables_dir))
+
+
+def extract_crosstabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crossfold.session import run_folder
+
+    return ex.extract_crosstabs(_grid(spark, tables_dir), report_dir=run_folder(spark, "extract_crosstabs"))
+
+
+def unpivot_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.unpivot_years(wide_rows(_grid(spark, tables_dir)))
+
+
+def sheets_to_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crossfold.session import run_folder
+
+    return ex.sheets_to_facts(_grid(spark, tables_dir), report_dir=run_folder(spark, "sheets_to_facts"))
+
+
+def month_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qx.month_label_audit(_grid(spark, tables_dir))
+
+
+def reconcile_sheet_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qx.reconcile_sheet_totals(_grid(spark, tables_dir))
+
+
+def block_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qx.block_inventory(_grid(spark, tables_dir))
+
+
+def uf_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qx.uf_name_variants(_grid(spark, tables_dir))
+
+
+def overlapping_block_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grp.overlapping_block_groups(_grid(spark, tables_dir))
+
+
+def approx_distinct_sheets_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ax.approx_distinct_sheets_per_product(_grid(spark, tables_dir))
+
+
+def approx_frequent_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ax.approx_frequent_labels(_grid(spark, tables_dir))
