@@ -8,6 +8,8 @@ shared work folder (``spark.checkpoint.dir``), one fresh subfolder per run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfold.operators import approx as ax
@@ -18,6 +20,15 @@ from crossfold.operators import groups as grp
 from crossfold.operators import quality as qx
 from crossfold.operators.cells import wide_rows
 from crossfold.plans import extraction as ex
+from crossfold.plans import compile as cp
+from crossfold.plans import workflow as wf
+from crossfold.session import run_folder
+from crossfold.sources import block_files as bf
+from crossfold.sources import landing as ld
+from crossfold.sources.parquet import scan_partitioned_parquet
+from crossfold.sources.parquet import write_partitioned_parquet as write_partitioned_parquet_job
+from crossfold.sources.serving import publish_facts as publish_to_table
+from crossfold.sources.serving import replace_table_rows
 from crossfold.sources.tables import read_table
 
 
@@ -165,8 +176,6 @@ def quarantine_non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def extract_crosstabs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from crossfold.session import run_folder
-
     return ex.extract_crosstabs(_grid(spark, tables_dir), report_dir=run_folder(spark, "extract_crosstabs"))
 
 
@@ -175,8 +184,6 @@ def unpivot_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sheets_to_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from crossfold.session import run_folder
-
     return ex.sheets_to_facts(_grid(spark, tables_dir), report_dir=run_folder(spark, "sheets_to_facts"))
 
 
@@ -206,3 +213,100 @@ def approx_distinct_sheets_per_product(spark: SparkSession, tables_dir: str) ->
 
 def approx_frequent_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ax.approx_frequent_labels(_grid(spark, tables_dir))
+
+
+# ---- landed files -------------------------------------------------------------------
+
+RELEASE_AT = dt.datetime(2027, 1, 1)
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def stage_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ld.stage_raw_files(_landed(spark, tables_dir), f"{run_folder(spark, 'stage_raw_files')}/raw")
+
+
+def validate_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "validate_landed_files")
+    return ld.validate_landed_files(_landed(spark, tables_dir), quarantine=f"{root}/quarantine")
+
+
+def scan_sheet_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "scan_sheet_grid")
+    return ld.scan_sheet_grid(_landed(spark, tables_dir), skipped=f"{root}/skipped")
+
+
+def landing_to_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "landing_to_serving")
+    return wf.landing_to_serving(_landed(spark, tables_dir), root, table="serving_landing_facts")
+
+
+def landing_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wf.landing_revision_diff(_landed(spark, tables_dir))
+
+
+# ---- block files --------------------------------------------------------------------
+
+
+def _block_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "block_csvs")
+
+
+def list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bf.list_files(_block_files(spark, tables_dir))
+
+
+def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bf.scan_csv_inferred(_block_files(spark, tables_dir))
+
+
+def union_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bf.union_csv_files(_block_files(spark, tables_dir))
+
+
+def stale_block_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bf.stale_block_files(_block_files(spark, tables_dir))
+
+
+def compile_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "compile_facts")
+    return cp.compile_facts(
+        _block_files(spark, tables_dir), dst=f"{root}/compiled", quarantine=f"{root}/quarantine"
+    )
+
+
+def write_block_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cp.write_block_csv(_grid(spark, tables_dir), f"{run_folder(spark, 'write_block_csv')}/blocks")
+
+
+def extraction_route_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wf.extraction_route_check(_grid(spark, tables_dir), run_folder(spark, "extraction_route_check"))
+
+
+# ---- stored and served facts --------------------------------------------------------
+
+
+def write_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'write_partitioned_parquet')}/facts"
+    write_partitioned_parquet_job(_history(spark, tables_dir), path)
+    return scan_partitioned_parquet(spark, path)
+
+
+def scan_partitioned_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'scan_partitioned_parquet')}/facts"
+    write_partitioned_parquet_job(_history(spark, tables_dir), path)
+    return scan_partitioned_parquet(spark, path, product="GLP TOTAL", uf="SÃO PAULO")
+
+
+def publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "publish_facts")
+    return publish_to_table(_history(spark, tables_dir), "serving_facts", location=f"{root}/serving_facts")
+
+
+def upsert_facts_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "upsert_facts_release")
+    replace_table_rows(_history(spark, tables_dir), "published_facts", f"{root}/published")
+    release = cp.compile_facts(_block_files(spark, tables_dir), at=RELEASE_AT)
+    return wf.upsert_facts_release("published_facts", release, f"{root}/published")
