@@ -25,8 +25,8 @@ from crossfold.plans import workflow as wf
 from crossfold.session import run_folder
 from crossfold.sources import block_files as bf
 from crossfold.sources import landing as ld
-from crossfold.sources.parquet import scan_partitioned_parquet
-from crossfold.sources.parquet import write_partitioned_parquet as write_partitioned_parquet_job
+from crossfold.operators.forecast import forecast_monthly_volume as forecast
+from crossfold.sources import parquet as pq
 from crossfold.sources.serving import publish_facts as publish_to_table
 from crossfold.sources.serving import replace_table_rows
 from crossfold.sources.tables import read_table
@@ -108,6 +108,10 @@ def preview_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def forecast_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast(_history(spark, tables_dir))
+
+
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ax.approx_volume_quantiles(_history(spark, tables_dir))
 
@@ -290,14 +294,14 @@ def extraction_route_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'write_partitioned_parquet')}/facts"
-    write_partitioned_parquet_job(_history(spark, tables_dir), path)
-    return scan_partitioned_parquet(spark, path)
+    pq.write_partitioned_parquet(_history(spark, tables_dir), path)
+    return pq.scan_partitioned_parquet(spark, path)
 
 
-def scan_partitioned_parquet_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'scan_partitioned_parquet')}/facts"
-    write_partitioned_parquet_job(_history(spark, tables_dir), path)
-    return scan_partitioned_parquet(spark, path, product="GLP TOTAL", uf="SÃO PAULO")
+    pq.write_partitioned_parquet(_history(spark, tables_dir), path)
+    return pq.scan_partitioned_parquet(spark, path, product="GLP TOTAL", uf="SÃO PAULO")
 
 
 def publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
