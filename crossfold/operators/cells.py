@@ -1,10 +1,12 @@
 """Classify the value cells of every block in one pass over the grid.
 
-Each accepted block contributes one row per (month row, year column) cell, tagged
-``number``, ``blank`` or ``text``; each rejected block contributes one ``rejected`` row
-with its reason. Facts, the quarantine of non-numeric cells and the rejected-block report
-are all filters of this one table, so a job that needs all three scans and shuffles the
-grid once.
+Each accepted block contributes one ``row`` entry per month row (its unit, place and
+label) and one entry per (month row, year column) cell, tagged ``number``, ``blank`` or
+``text``; each rejected block contributes one ``rejected`` entry with its reason. Facts,
+the quarantine of non-numeric cells, the rejected-block report and the wide cross-tab rows
+are all derived from this one table, so a job that needs several of them scans and
+shuffles the grid once and writes one table (``materialize_cells``), partitioned by kind
+so that each output reads only its own part.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ _CELL = T.StructType(
         T.StructField("position", T.IntegerType()),
         T.StructField("year", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("first", T.BooleanType()),
     ]
 )
 
@@ -43,17 +46,20 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
     ann = annotate_blocks(slice_blocks(grid, layout=layout), layout)
     reason = reject_reason(F.col("geo_row"), F.col("header_row"))
     cells = F.col("cells")
+    positions = year_positions(F.col("header"), layout)
+    years = F.transform(positions, lambda t: t["year"])
     under_years = F.transform(
-        year_positions(F.col("header"), layout),
-        lambda s: F.struct(
+        positions,
+        lambda s, i: F.struct(
             s["position"].cast("int").alias("position"),
             s["year"].alias("year"),
             F.coalesce(F.get(cells, s["position"]), F.lit("")).alias("value"),
+            (F.array_position(years, s["year"]) == i + 1).alias("first"),
         ),
     )
     marker = F.array(F.lit(None).cast(_CELL))
     items = (
-        F.when(reason.isNull() & is_month_row(layout), under_years)
+        F.when(reason.isNull() & is_month_row(layout), F.concat(marker, under_years))
         .when(reason.isNotNull() & (F.col("row_idx") == F.col("anchor_idx")), marker)
         .otherwise(F.array().cast(T.ArrayType(_CELL)))
     )
@@ -66,10 +72,11 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
         reason.alias("reason"),
         F.upper(label(layout)).alias("dados"),
         F.explode(items).alias("c"),
-    ).select("*", "c.position", "c.year", "c.value").drop("c")
+    ).select("*", "c.position", "c.year", "c.value", "c.first").drop("c")
     value = F.col("value")
     kind = (
         F.when(F.col("reason").isNotNull(), "rejected")
+        .when(F.col("position").isNull(), "row")
         .when(value == "", "blank")
         .when(is_number(value), "number")
         .otherwise("text")
@@ -77,6 +84,29 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
     return out.withColumn("kind", kind)
 
 
+def materialize_cells(grid: DataFrame, path: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Write the classified cells (blank cells left out) to ``path`` partitioned by kind and
+    read them back: the single pass over the grid that facts and reports share."""
+    cells = classify_block_cells(grid, layout).where(F.col("kind") != "blank")
+    cells.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return grid.sparkSession.read.parquet(path)
+
+
+def wide_from_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Wide rows from classified cells: one per month row, one ``cl_<year>`` per allowed year
+    (the first column of a repeated year; null when blank, text or absent). One aggregation
+    on the block key and row."""
+    rows = cells.where(F.col("kind").isin("row", "number", "text"))
+    num = F.when(F.col("kind") == "number", F.col("value").cast("double"))
+    year_cols = [
+        F.max(F.when((F.col("year") == y) & F.col("first"), num)).alias(f"{layout.prefix}{y}") for y in layout.years
+    ]
+    g = rows.groupBy(*BLOCK_KEY, "row_idx").agg(
+        F.max(F.when(F.col("kind") == "row", F.struct("unit", "uf", "dados"))).alias("_r"), *year_cols
+    )
+    return g.select(*BLOCK_KEY, "row_idx", "_r.unit", "_r.uf", "_r.dados", *[f"{layout.prefix}{y}" for y in layout.years])
+
+
 def facts_from_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None) -> DataFrame:
     """Typed facts from the numeric cells: one per non-blank numeric month cell."""
     created = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

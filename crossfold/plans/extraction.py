@@ -12,8 +12,10 @@ from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, Layout
 from crossfold.operators.cells import (
     classify_block_cells,
     facts_from_cells,
+    materialize_cells,
     quarantine_from_cells,
     rejected_from_cells,
+    wide_from_cells,
     wide_rows,
 )
 
@@ -49,33 +51,33 @@ def sheets_to_facts(
     """Every anchored month-by-year block of every sheet, straight into the typed monthly
     fact table ``year_month, uf, product, unit, volume, created_at``.
 
-    With ``report_dir``, the classified cells are written there once (``cells``), the
-    rejected blocks and non-numeric cells are written next to them (``rejected``,
-    ``quarantine``), and the facts are read from the written cells, so the grid is scanned
-    once for all three outputs."""
+    With ``report_dir``, the classified cells are written there once, partitioned by kind:
+    ``kind=rejected`` reports the blocks without a geography or header row and
+    ``kind=text`` quarantines the non-numeric cells, and the facts are read from
+    ``kind=number``. The grid is scanned once for all of them."""
     if report_dir is None:
         return extract(grid, layout, at).facts
-    spark = grid.sparkSession
-    classify_block_cells(grid, layout).write.mode("overwrite").parquet(f"{report_dir}/cells")
-    cells = spark.read.parquet(f"{report_dir}/cells")
-    out = extract(grid, layout, at, cells=cells)
-    out.rejected.write.mode("overwrite").parquet(f"{report_dir}/rejected")
-    out.quarantined.write.mode("overwrite").parquet(f"{report_dir}/quarantine")
-    return out.facts
+    cells = materialize_cells(grid, f"{report_dir}/cells", layout)
+    return extract(grid, layout, at, cells=cells).facts
 
 
 def extract_crosstabs(
     grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, report_dir: str | None = None
 ) -> DataFrame:
     """Wide rows: one per month row of every accepted block, one ``cl_<year>`` per allowed
-    year. With ``report_dir``, rejected blocks and non-numeric cells are reported there."""
-    if report_dir is not None:
-        cells = classify_block_cells(grid, layout)
-        cells.write.mode("overwrite").parquet(f"{report_dir}/cells")
-        cells = grid.sparkSession.read.parquet(f"{report_dir}/cells")
-        rejected_from_cells(cells).write.mode("overwrite").parquet(f"{report_dir}/rejected")
-        quarantine_from_cells(cells).write.mode("overwrite").parquet(f"{report_dir}/quarantine")
-    return wide_rows(grid, layout)
+    year. With ``report_dir``, the classified cells are written there once (rejected blocks
+    and non-numeric cells reported as in ``sheets_to_facts``) and the wide rows are pivoted
+    from them; without it they are built straight from the grid with no shuffle beyond
+    the block window."""
+    if report_dir is None:
+        return wide_rows(grid, layout)
+    return wide_from_cells(materialize_cells(grid, f"{report_dir}/cells", layout), layout)
+
+
+def reports(report_dir: str, spark) -> Extraction:
+    """The facts and reports written by ``sheets_to_facts`` or ``extract_crosstabs``."""
+    cells = spark.read.parquet(f"{report_dir}/cells")
+    return extract(None, at=None, cells=cells)
 
 
 def unpivot_years(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
