@@ -395,3 +395,26 @@ p AS (SELECT product, uf, unit, year_month,
 SELECT *, latest_volume - previous_volume AS delta FROM p
 WHERE previous_at IS NOT NULL AND previous_volume <> latest_volume
 """
+
+
+def state_product_mix(history: DataFrame) -> DataFrame:
+    """Each product's share of a place's yearly volume in one unit (volumes in different
+    units are never added): ``uf, unit, year, product, volume, total, share``."""
+    yearly = (
+        current_facts(history)
+        .where(F.col("uf").isNotNull())
+        .groupBy("uf", "unit", F.year("year_month").cast("int").alias("year"), "product")
+        .agg(F.sum("volume").alias("volume"))
+    )
+    total = F.sum("volume").over(Window.partitionBy("uf", "unit", "year"))
+    return yearly.select("uf", "unit", "year", "product", "volume", total.alias("total")).withColumn(
+        "share", F.when(F.col("total") != 0, F.col("volume") / F.col("total"))
+    )
+
+
+STATE_PRODUCT_MIX_SQL = CURRENT_FACTS_SQL + """
+, y AS (SELECT uf, unit, CAST(year(year_month) AS INTEGER) AS year, product, sum(volume) AS volume
+        FROM cur WHERE uf IS NOT NULL GROUP BY uf, unit, year(year_month), product)
+SELECT uf, unit, year, product, volume, total, CASE WHEN total <> 0 THEN volume / total END AS share
+FROM (SELECT *, sum(volume) OVER (PARTITION BY uf, unit, year) AS total FROM y)
+"""

@@ -103,6 +103,10 @@ def volume_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.volume_anomaly_flags(_history(spark, tables_dir))
 
 
+def state_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fx.state_product_mix(_history(spark, tables_dir))
+
+
 def preview_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.preview_facts(_history(spark, tables_dir))
 
@@ -314,3 +318,8 @@ def upsert_facts_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     replace_table_rows(_history(spark, tables_dir), "published_facts", f"{root}/published")
     release = cp.compile_facts(_block_files(spark, tables_dir), at=RELEASE_AT)
     return wf.upsert_facts_release("published_facts", release, f"{root}/published")
+
+
+def release_preview_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    release = cp.compile_facts(_block_files(spark, tables_dir), at=RELEASE_AT)
+    return wf.release_preview_diff(_history(spark, tables_dir), release)

@@ -142,6 +142,30 @@ def merge_release(published: DataFrame, release: DataFrame) -> DataFrame:
     return kept.select(*FACT_COLUMNS).unionByName(release)
 
 
+def release_preview_diff(published: DataFrame, release: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """What merging ``release`` would change, per key of the release: ``new`` (no current
+    fact), ``revised`` (a different volume) or ``unchanged``, with both volumes. Both sides
+    are summed per key and stacked, so one aggregation pairs them and nulls in the key match."""
+    from crossfold.operators.facts import current_facts
+
+    none = F.lit(None).cast("double")
+    cur = current_facts(published).groupBy(*FACT_KEY).agg(F.sum("volume").alias("current_volume"))
+    rel = release.groupBy(*FACT_KEY).agg(F.sum("volume").alias("release_volume"))
+    both = cur.select(*FACT_KEY, "current_volume", none.alias("release_volume")).unionByName(
+        rel.select(*FACT_KEY, none.alias("current_volume"), "release_volume")
+    )
+    g = both.groupBy(*FACT_KEY).agg(F.max("current_volume").alias("current_volume"), F.max("release_volume").alias("release_volume"))
+    scale = F.greatest(F.abs("current_volume"), F.abs("release_volume"), F.lit(1.0))
+    change = (
+        F.when(F.col("current_volume").isNull(), "new")
+        .when(F.abs(F.col("release_volume") - F.col("current_volume")) > rel_tol * scale, "revised")
+        .otherwise("unchanged")
+    )
+    return g.where(F.col("release_volume").isNotNull()).select(
+        *FACT_KEY, "current_volume", "release_volume", change.alias("change")
+    )
+
+
 def upsert_facts_release(published_table: str, release: DataFrame, root: str) -> DataFrame:
     """Merge ``release`` into the catalog table ``published_table`` and replace the table's
     rows with the result in one commit (a new version folder under ``root``)."""
@@ -156,5 +180,6 @@ __all__ = [
     "landing_revision_diff",
     "landing_to_serving",
     "merge_release",
+    "release_preview_diff",
     "upsert_facts_release",
 ]

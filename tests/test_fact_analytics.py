@@ -24,6 +24,7 @@ CASES = [
     ("seasonal_profile_by_product", fx.SEASONAL_PROFILE_BY_PRODUCT_SQL),
     ("volume_anomaly_flags", fx.VOLUME_ANOMALY_FLAGS_SQL),
     ("preview_facts", fx.PREVIEW_FACTS_SQL),
+    ("state_product_mix", fx.STATE_PRODUCT_MIX_SQL),
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crossfold.layout import FACT_SCHEMA
 from crossfold.plans.compile import compile_facts, write_block_csv
 from crossfold.plans.extraction import sheets_to_facts
-from crossfold.plans.workflow import extraction_route_check, merge_release, upsert_facts_release
+from crossfold.plans.workflow import extraction_route_check, merge_release, release_preview_diff, upsert_facts_release
 from crossfold.sources.landing import read_file_listing
 from crossfold.sources.parquet import scan_partitioned_parquet, write_partitioned_parquet
 from crossfold.sources.serving import publish_facts, replace_table_rows
@@ -97,3 +97,15 @@ def test_block_csvs_compile_back_to_the_same_facts(spark, scratch):
 def test_route_check_is_empty(spark, data_dir, scratch):
     grid = read_table(spark, os.path.join(data_dir, "odd"), "sheet_grid")
     assert extraction_route_check(grid, scratch).count() == 0
+
+
+def test_release_preview(spark):
+    published = _facts(spark, ODD_PLACES)
+    at = dt.datetime(2027, 1, 1)
+    release = _facts(spark, [
+        (dt.date(2020, 1, 1), "SÃO PAULO", "GLP TOTAL", "t", 1.0, at),
+        (dt.date(2020, 2, 1), "A/B", "GLP TOTAL", "t", 3.0, at),
+        (dt.date(2021, 1, 1), "PARÁ", "GLP TOTAL", "t", 4.0, at),
+    ])
+    got = {(r.uf, r.change, r.current_volume, r.release_volume) for r in release_preview_diff(published, release).collect()}
+    assert got == {("SÃO PAULO", "unchanged", 1.0, 1.0), ("A/B", "revised", 2.0, 3.0), ("PARÁ", "new", None, 4.0)}
