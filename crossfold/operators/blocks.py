@@ -47,16 +47,17 @@ def is_total_row(layout: Layout = DEFAULT_LAYOUT) -> Column:
 def find_anchors(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, dedupe: bool = True) -> DataFrame:
     """Every ``(sheet, row, pattern)`` whose label contains the pattern (case-sensitive
     substring), found in one pass over the grid for all patterns. A row that names two
-    products anchors two blocks."""
-    rows = distinct_grid(grid) if dedupe else grid
+    products anchors two blocks. Copies of a row are removed after matching, so only the
+    (few) anchor rows are shuffled, never the grid."""
     lab = label(layout)
     hits = F.array_compact(F.array(*[F.when(lab.contains(p), F.lit(p)) for p in layout.patterns]))
-    return rows.select(
+    anchors = grid.select(
         "sheet_id",
         F.col("row_idx").alias("anchor_idx"),
         F.explode(hits).alias("product"),
         lab.alias("title"),
     )
+    return anchors.dropDuplicates(["sheet_id", "anchor_idx", "product"]) if dedupe else anchors
 
 
 def slice_blocks(
@@ -68,7 +69,7 @@ def slice_blocks(
     last block of a sheet ends with the sheet."""
     rows = distinct_grid(grid)
     if anchors is None:
-        anchors = find_anchors(rows, layout, dedupe=False)
+        anchors = find_anchors(grid, layout)
     members = anchors.select(
         *BLOCK_KEY,
         F.explode(F.sequence(F.col("anchor_idx"), F.col("anchor_idx") + (layout.height - 1))).alias("row_idx"),
