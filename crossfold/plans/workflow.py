@@ -42,6 +42,14 @@ def landing_to_serving(
     return publish_facts(stored, table, location=f"{root}/serving", url=url, properties=properties)
 
 
+def publish_compiled(
+    spark, path: str, table: str, url: str | None = None, properties: dict | None = None, location: str | None = None
+) -> DataFrame:
+    """Copy a stored (partitioned) fact dataset into the serving table, dropping and
+    recreating it, in fact-column order."""
+    return publish_facts(scan_partitioned_parquet(spark, path), table, location=location, url=url, properties=properties)
+
+
 def _grouped(facts: DataFrame, side: str) -> DataFrame:
     """Rows and volume per group, placed in the ``a_*`` or ``b_*`` columns (zeros in the other)."""
     g = facts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_rows"), F.sum("volume").alias("_volume"))
@@ -180,6 +188,7 @@ __all__ = [
     "landing_revision_diff",
     "landing_to_serving",
     "merge_release",
+    "publish_compiled",
     "release_preview_diff",
     "upsert_facts_release",
 ]
