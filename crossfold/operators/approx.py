@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crossfold.layout import DEFAULT_LAYOUT, Layout
 from crossfold.operators.blocks import find_anchors, label
 from crossfold.operators.facts import current_facts
-from crossfold.operators.grid import distinct_grid
 
 
 def approx_distinct_sheets_per_product(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, lg_k: int = 14) -> DataFrame:
@@ -36,10 +35,10 @@ def approx_volume_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFr
 def approx_frequent_labels(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, min_share: float = 0.001) -> DataFrame:
     """Column-B labels holding at least ``min_share`` of the distinct grid rows.
 
-    Counts are exact (partial aggregation per task, then one shuffle of one row per label and
-    task); the row total is a scalar subquery, not a join."""
-    rows = distinct_grid(grid)
+    Copies of a row share their label, so de-duplicating ``(sheet, row, label)`` needs no cell
+    arrays. Counts are exact (partial aggregation per task, then one shuffle of one row per
+    label and task); the row total is a scalar subquery, not a join."""
+    rows = grid.select("sheet_id", "row_idx", label(layout).alias("label")).distinct()
     total = rows.select(F.count(F.lit(1)))
-    lab = label(layout)
-    counts = rows.where(lab != "").groupBy(lab.alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = rows.where(F.col("label") != "").groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     return counts.where(F.col("rows") >= F.lit(min_share) * total.scalar())

@@ -51,11 +51,11 @@ def file_status(length, content) -> F.Column:
 
 
 def validate_landed_files(listing: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Judge every copy: ``empty``, ``not_utf8`` (a leading byte-order mark is allowed),
+    """Check every copy: ``empty``, ``not_utf8`` (a leading byte-order mark is allowed),
     ``no_rows`` (fewer than two lines) or ``ok``; ``n_lines`` for ``ok`` and ``no_rows``.
     With ``quarantine``, the bad copies are written there with their status."""
     status = file_status(F.col("length"), F.col("content"))
-    judged = listing.select(
+    checked = listing.select(
         "path",
         "modificationTime",
         "length",
@@ -65,7 +65,7 @@ def validate_landed_files(listing: DataFrame, quarantine: str | None = None) ->
     if quarantine is not None:
         bad = listing.select("*", status.alias("status")).where(F.col("status") != "ok")
         bad.write.mode("overwrite").parquet(quarantine)
-    return judged
+    return checked
 
 
 def decode_sheet_exports(files: DataFrame) -> DataFrame:

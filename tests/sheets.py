@@ -1,4 +1,4 @@
-"""Hand-made sheet grids for the tests."""
+"""Hand-made sheet grids for the tests; all titles, places and values are made up."""
 
 from crossfold.layout import GRID_SCHEMA
 

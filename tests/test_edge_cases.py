@@ -1,4 +1,4 @@
-"""Edge cases of block reading on hand-made sheets."""
+"""Edge cases of block reading on hand-made sheets (all values made up for the tests)."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Properties of extraction on generated sheets (Hypothesis)."""
+"""Properties of extraction on generated sheets (Hypothesis); every sheet is made up."""
 
 import datetime as dt
 

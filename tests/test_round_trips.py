@@ -23,6 +23,7 @@ def _facts(spark, rows):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
+# made-up facts with awkward place texts (accents, a slash, digits only) and null keys
 ODD_PLACES = [
     (dt.date(2020, 1, 1), "SÃO PAULO", "GLP TOTAL", "t", 1.0, AT),
     (dt.date(2020, 1, 1), "SÃO PAULO", "GLP TOTAL", "t", 1.0, AT),

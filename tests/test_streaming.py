@@ -46,6 +46,7 @@ def test_current_facts_stream_matches_snapshot_in_any_order(spark, scratch):
     assert len(got.collect()) == 3  # k at day 3 with volumes 1 and 2, n at day 2
 
 
+# a made-up sheet export: skipped first line, title, place, header, one month
 SHEET = (
     "linha ignorada\r\n"
     ",GLP TOTAL (t)\r\n"
