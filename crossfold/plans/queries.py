@@ -103,6 +103,12 @@ def volume_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.volume_anomaly_flags(_history(spark, tables_dir))
 
 
+def region_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from crossfold.operators.rollups import region_rollup_check as check
+
+    return check(_history(spark, tables_dir))
+
+
 def state_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.state_product_mix(_history(spark, tables_dir))
 

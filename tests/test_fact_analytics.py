@@ -3,6 +3,7 @@ import os
 import pytest
 
 from crossfold.operators import facts as fx
+from crossfold.operators import rollups as rx
 from crossfold.sources.tables import read_table
 from tests.compare import assert_same
 
@@ -34,3 +35,10 @@ def test_matches_sql(spark, data_dir, scale, name, sql):
     folder = os.path.join(data_dir, scale)
     history = read_table(spark, folder, "facts_history")
     assert_same(getattr(fx, name)(history), sql, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_region_rollup_matches_sql(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    history = read_table(spark, folder, "facts_history")
+    assert_same(rx.region_rollup_check(history), rx.REGION_ROLLUP_CHECK_SQL, folder)
