@@ -37,7 +37,11 @@ def stage_raw_files(listing: DataFrame, dst: str) -> DataFrame:
 
 
 def line_count(content) -> F.Column:
-    return F.size(split_lines(decode_text(content)))
+    """Lines of a file's text, counted from its line breaks without building the lines: a
+    final line break ends the last line; an empty text has none."""
+    text = decode_text(content)
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    return breaks + F.when((text == "") | text.endswith("\n"), 0).otherwise(1)
 
 
 def file_status(length, content) -> F.Column:
