@@ -2,9 +2,11 @@
 created_at``.
 
 Most reports start from the *current facts*: per key ``(product, uf, unit, year_month)``
-the distinct rows of that key's latest load. The reduction is one shuffle on the key; the
-later per-key aggregations reuse that partitioning, and per-series windows only ever hold
-one row per month of a series, so no window grows with the data.
+the distinct rows of that key's latest load. The reduction never gathers a key into one
+task (a key may be republished by very many loads): rows are de-duplicated and totalled
+per key and load with map-side combining, and only the small per-load totals are
+compared. Per-series windows then hold one row per month of a series, so no window grows
+with the data.
 
 Each report has a DuckDB statement of the same result over a view named
 ``facts_history``; the tests run both and compare.
@@ -32,16 +34,25 @@ cur AS (
 
 
 def latest_rows(history: DataFrame, keep_null_month: bool = True) -> DataFrame:
-    """Per key, the distinct rows whose ``created_at`` is the key's greatest. Nulls in the key
-    compare equal. The window's hash partitioning on the key also satisfies the distinct, so
-    this is a single shuffle."""
+    """Per key, the distinct rows whose ``created_at`` is the key's greatest; nulls in the key
+    compare equal.
+
+    Built so that no key is ever gathered into one task: the distinct and the per-key
+    maximum combine map-side, and the final semi-join is keyed by key and load time, so a
+    key republished by many loads spreads over as many partitions."""
     rows = history if keep_null_month else history.where(F.col("year_month").isNotNull())
-    w = Window.partitionBy(*FACT_KEY)
-    return (
-        rows.select(*FACT_COLUMNS, F.max("created_at").over(w).alias("_latest"))
-        .where(F.col("created_at") == F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
+    distinct = rows.select(*FACT_COLUMNS).dropDuplicates()
+    latest = distinct.groupBy(*FACT_KEY).agg(F.max("created_at").alias("_latest"))
+    cond = [distinct[k].eqNullSafe(latest[k]) for k in FACT_KEY] + [distinct["created_at"] == latest["_latest"]]
+    return distinct.join(latest, cond, "left_semi")
+
+
+def load_totals(history: DataFrame) -> DataFrame:
+    """Volume and row count per key and load over the distinct dated rows:
+    ``product, uf, unit, year_month, created_at, volume, rows``."""
+    dated = history.where(F.col("year_month").isNotNull()).select(*FACT_COLUMNS).dropDuplicates()
+    return dated.groupBy(*FACT_KEY, "created_at").agg(
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")
     )
 
 
@@ -70,12 +81,14 @@ def month_ordinal(ym: Column) -> Column:
 
 
 def monthly_series(history: DataFrame) -> DataFrame:
-    """Current volume per series and month: ``product, unit, uf, year_month, volume, rows``."""
-    return (
-        current_facts(history)
-        .groupBy("product", "unit", "uf", "year_month")
-        .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows"))
+    """Current volume per series and month: ``product, unit, uf, year_month, volume, rows``.
+
+    The latest load of each key is picked from per-load totals (one row per key and load),
+    so the rows themselves are only ever combined map-side, never gathered per key."""
+    latest = load_totals(history).groupBy(*FACT_KEY).agg(
+        F.max_by(F.struct("volume", "rows"), "created_at").alias("_c")
     )
+    return latest.select("product", "unit", "uf", "year_month", "_c.volume", "_c.rows")
 
 
 def monthly_volume_by_product_state(history: DataFrame) -> DataFrame:
@@ -90,9 +103,9 @@ FROM cur GROUP BY product, unit, uf, year_month
 
 def annual_volume_by_product_state(history: DataFrame) -> DataFrame:
     return (
-        current_facts(history)
+        monthly_series(history)
         .groupBy("product", "unit", "uf", F.year("year_month").cast("int").alias("year"))
-        .agg(F.sum("volume").alias("volume"), F.count_distinct("year_month").alias("months"))
+        .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("months"))
     )
 
 
@@ -149,7 +162,7 @@ def top_states_by_product_year(history: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` places with the largest yearly volume per product, unit and year. The ranking
     window holds one row per place of a (product, unit, year), so it stays small."""
     yearly = (
-        current_facts(history)
+        monthly_series(history)
         .where(F.col("uf").isNotNull())
         .groupBy("product", "unit", "uf", F.year("year_month").cast("int").alias("year"))
         .agg(F.sum("volume").alias("volume"))
@@ -174,9 +187,7 @@ SELECT product, unit, year, rank, uf, volume FROM (
 def missing_months_report(history: DataFrame) -> DataFrame:
     """Months strictly inside a series' span with no current fact. Only the gaps are
     expanded, found by comparing each present month with the next one."""
-    present = (
-        current_facts(history).select(*SERIES, month_ordinal(F.col("year_month")).alias("_m")).distinct()
-    )
+    present = monthly_series(history).select(*SERIES, month_ordinal(F.col("year_month")).alias("_m"))
     nxt = F.lead("_m").over(_series_window().orderBy("_m"))
     gaps = present.select(*SERIES, "_m", nxt.alias("_next")).where(F.col("_next") > F.col("_m") + 1)
     missing = gaps.select(*SERIES, F.explode(F.sequence(F.col("_m") + 1, F.col("_next") - 1)).alias("_g"))
@@ -238,7 +249,7 @@ def facts_to_crosstab(history: DataFrame, first_year: int = 1995, last_year: int
     calendar month, one ``cl_<year>`` sum per year. A single aggregation with one conditional
     sum per year, so the pivot costs one shuffle."""
     years = list(range(first_year, last_year + 1))
-    cur = current_facts(history).where(F.year("year_month").between(first_year, last_year))
+    cur = monthly_series(history).where(F.year("year_month").between(first_year, last_year))
     year = F.year("year_month")
     agg = cur.groupBy("product", "unit", "uf", F.month("year_month").alias("_mo")).agg(
         *[F.sum(F.when(year == y, F.col("volume"))).alias(f"cl_{y}") for y in years]
@@ -261,8 +272,9 @@ GROUP BY product, unit, uf, month(year_month)
 
 
 def unit_conflicts(history: DataFrame) -> DataFrame:
-    g = current_facts(history).groupBy("product", "uf").agg(
-        F.array_sort(F.collect_set("unit")).alias("units"), F.count("unit").alias("rows")
+    g = monthly_series(history).groupBy("product", "uf").agg(
+        F.array_sort(F.collect_set("unit")).alias("units"),
+        F.sum(F.when(F.col("unit").isNotNull(), F.col("rows")).otherwise(0)).alias("rows"),
     )
     return g.where(F.size("units") >= 2)
 
@@ -297,7 +309,7 @@ GROUP BY c.product, c.unit, c.uf
 
 
 def seasonal_profile_by_product(history: DataFrame) -> DataFrame:
-    g = current_facts(history).groupBy("product", "unit", F.month("year_month").cast("int").alias("month")).agg(
+    g = monthly_series(history).groupBy("product", "unit", F.month("year_month").cast("int").alias("month")).agg(
         F.sum("volume").alias("volume")
     )
     total = F.sum("volume").over(Window.partitionBy("product", "unit"))
@@ -401,7 +413,7 @@ def state_product_mix(history: DataFrame) -> DataFrame:
     """Each product's share of a place's yearly volume in one unit (volumes in different
     units are never added): ``uf, unit, year, product, volume, total, share``."""
     yearly = (
-        current_facts(history)
+        monthly_series(history)
         .where(F.col("uf").isNotNull())
         .groupBy("uf", "unit", F.year("year_month").cast("int").alias("year"), "product")
         .agg(F.sum("volume").alias("volume"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.operators.facts import CURRENT_FACTS_SQL, current_facts
+from crossfold.operators.facts import CURRENT_FACTS_SQL, monthly_series
 
 # Brazil's 27 federative units and the macro-region each belongs to, as the places are
 # written in the sheets.
@@ -56,11 +56,8 @@ def region_rollup_check(history: DataFrame, tolerance: float = 1.0) -> DataFrame
     parents = _parents()
     parent_of = F.create_map(*[x for k, v in parents.items() for x in (F.lit(k), F.lit(v))])
     parent_names = sorted(set(parents.values()))
-    monthly = (
-        current_facts(history)
-        .where(F.col("uf").isNotNull())
-        .groupBy("product", "unit", "uf", "year_month")
-        .agg(F.sum("volume").alias("volume"))
+    monthly = monthly_series(history).where(F.col("uf").isNotNull()).select(
+        "product", "unit", "uf", "year_month", "volume"
     )
     none = F.lit(None).cast("double")
     members = monthly.select(

@@ -154,10 +154,10 @@ def release_preview_diff(published: DataFrame, release: DataFrame, rel_tol: floa
     """What merging ``release`` would change, per key of the release: ``new`` (no current
     fact), ``revised`` (a different volume) or ``unchanged``, with both volumes. Both sides
     are summed per key and stacked, so one aggregation pairs them and nulls in the key match."""
-    from crossfold.operators.facts import current_facts
+    from crossfold.operators.facts import monthly_series
 
     none = F.lit(None).cast("double")
-    cur = current_facts(published).groupBy(*FACT_KEY).agg(F.sum("volume").alias("current_volume"))
+    cur = monthly_series(published).select(*FACT_KEY, F.col("volume").alias("current_volume"))
     rel = release.groupBy(*FACT_KEY).agg(F.sum("volume").alias("release_volume"))
     both = cur.select(*FACT_KEY, "current_volume", none.alias("release_volume")).unionByName(
         rel.select(*FACT_KEY, none.alias("current_volume"), "release_volume")

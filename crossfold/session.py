@@ -29,10 +29,11 @@ def local_session(cores: int = 8, app: str = "crossfold") -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, side outputs and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which names storage every executor
-    sees. Only when it is unset (a local run) is a fresh temporary folder created and
-    registered as the checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    On a cluster this is ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``), which names storage every executor sees. Only when
+    neither is set (a local run) is a fresh temporary folder created and registered as the
+    checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="crossfold-run-")
         spark.conf.set("spark.checkpoint.dir", root)
