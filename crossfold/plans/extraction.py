@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, Layout
+from crossfold.layout import DEFAULT_LAYOUT, Layout
 from crossfold.operators.cells import (
     classify_block_cells,
     facts_from_cells,
@@ -33,7 +33,7 @@ def extract(
     grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None, cells: DataFrame | None = None
 ) -> Extraction:
     """Lazy facts and reports. Pass ``cells`` (a materialized ``classify_block_cells``) to
-    derive all three from one scan."""
+    derive all three from one scan; ``grid`` is then not read."""
     cells = classify_block_cells(grid, layout) if cells is None else cells
     return Extraction(
         facts=facts_from_cells(cells, layout, at),
@@ -74,10 +74,10 @@ def extract_crosstabs(
     return wide_from_cells(materialize_cells(grid, f"{report_dir}/cells", layout), layout)
 
 
-def reports(report_dir: str, spark) -> Extraction:
-    """The facts and reports written by ``sheets_to_facts`` or ``extract_crosstabs``."""
-    cells = spark.read.parquet(f"{report_dir}/cells")
-    return extract(None, at=None, cells=cells)
+def read_reports(spark: SparkSession, report_dir: str, at: dt.datetime | None = None) -> Extraction:
+    """The facts and reports written under ``report_dir`` by ``sheets_to_facts`` or
+    ``extract_crosstabs``."""
+    return extract(None, at=at, cells=spark.read.parquet(f"{report_dir}/cells"))
 
 
 def unpivot_years(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -86,7 +86,8 @@ def unpivot_years(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     ids = [c for c in wide.columns if not c.startswith(layout.prefix)]
     values = [c for c in wide.columns if c.startswith(layout.prefix)]
     if not values:
-        return wide.select(*ids, F.lit(None).cast("string").alias("year"), F.lit(None).cast("double").alias("volume")).limit(0)
+        empty = wide.where(F.lit(False))
+        return empty.select(*ids, F.lit(None).cast("string").alias("year"), F.lit(None).cast("double").alias("volume"))
     long = wide.select(*ids, *[F.col(v).cast("double").alias(v) for v in values]).unpivot(
         ids, values, "name", "volume"
     )
@@ -95,4 +96,4 @@ def unpivot_years(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     )
 
 
-__all__ = ["BLOCK_KEY", "Extraction", "extract", "extract_crosstabs", "sheets_to_facts", "unpivot_years"]
+__all__ = ["Extraction", "extract", "extract_crosstabs", "read_reports", "sheets_to_facts", "unpivot_years"]
