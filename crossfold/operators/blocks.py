@@ -85,7 +85,8 @@ def annotate_blocks(blocks: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
     """Stamp every block row with its block's attributes:
 
     ``title`` (anchor label), ``unit``, ``geo_row``, ``uf``, ``header_row``, ``header``
-    (the header row's cells), ``total_row`` and ``total`` (the yearly totals row)."""
+    (the header row's cells), ``years`` (the header's allowed-year positions, worked out on
+    the header row only), ``total_row`` and ``total`` (the yearly totals row)."""
     w = _block_window()
     row = F.col("row_idx")
     geo_at = F.when(is_geo_row(layout), row)
@@ -100,6 +101,7 @@ def annotate_blocks(blocks: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
         empty_to_null(parenthesized_label(F.min_by(geo_cell(layout), geo_at).over(w))).alias("uf"),
         F.min(header_at).over(w).alias("header_row"),
         F.min_by("cells", header_at).over(w).alias("header"),
+        F.min_by(F.when(is_header_row(layout), year_positions(F.col("cells"), layout)), header_at).over(w).alias("years"),
         F.min(total_at).over(w).alias("total_row"),
         F.min_by("cells", total_at).over(w).alias("total"),
     )

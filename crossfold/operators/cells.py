@@ -27,43 +27,40 @@ from crossfold.operators.blocks import (
     label,
     reject_reason,
     slice_blocks,
-    year_positions,
 )
 
-_CELL = T.StructType(
+_POSITION = T.StructType(
     [
         T.StructField("position", T.IntegerType()),
         T.StructField("year", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("first", T.BooleanType()),
     ]
 )
 
 
+def with_year_columns(ann: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Add ``_years`` (the block's allowed-year positions) and ``_from_c`` (the header from
+    column C on) to annotated block rows, so per-cell expressions only look them up. A year's
+    first column is the one where ``array_position(_from_c, year)`` points back at it."""
+    start = layout.label_col + 1
+    header = F.col("header")
+    return ann.withColumn("_years", F.col("years")).withColumn(
+        "_from_c", F.slice(header, start + 1, F.greatest(F.size(header) - start, F.lit(1)))
+    )
+
+
 def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """``sheet_id, anchor_idx, product, row_idx, title, unit, uf, reason, dados, position,
     year, value, kind`` for every value cell of accepted blocks and every rejected block."""
-    ann = annotate_blocks(slice_blocks(grid, layout=layout), layout)
+    start = layout.label_col + 1
+    ann = with_year_columns(annotate_blocks(slice_blocks(grid, layout=layout), layout), layout)
     reason = reject_reason(F.col("geo_row"), F.col("header_row"))
-    cells = F.col("cells")
-    positions = year_positions(F.col("header"), layout)
-    years = F.transform(positions, lambda t: t["year"])
-    under_years = F.transform(
-        positions,
-        lambda s, i: F.struct(
-            s["position"].cast("int").alias("position"),
-            s["year"].alias("year"),
-            F.coalesce(F.get(cells, s["position"]), F.lit("")).alias("value"),
-            (F.array_position(years, s["year"]) == i + 1).alias("first"),
-        ),
-    )
-    marker = F.array(F.lit(None).cast(_CELL))
+    marker = F.array(F.lit(None).cast(_POSITION))
     items = (
-        F.when(reason.isNull() & is_month_row(layout), F.concat(marker, under_years))
+        F.when(reason.isNull() & is_month_row(layout), F.concat(marker, F.col("_years")))
         .when(reason.isNotNull() & (F.col("row_idx") == F.col("anchor_idx")), marker)
-        .otherwise(F.array().cast(T.ArrayType(_CELL)))
+        .otherwise(F.array().cast(T.ArrayType(_POSITION)))
     )
-    out = ann.select(
+    exploded = ann.select(
         *BLOCK_KEY,
         "row_idx",
         "title",
@@ -71,8 +68,25 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
         "uf",
         reason.alias("reason"),
         F.upper(label(layout)).alias("dados"),
+        "cells",
+        "_from_c",
         F.explode(items).alias("c"),
-    ).select("*", "c.position", "c.year", "c.value", "c.first").drop("c")
+    )
+    position = F.col("c.position").cast("int")
+    year = F.col("c.year")
+    out = exploded.select(
+        *BLOCK_KEY,
+        "row_idx",
+        "title",
+        "unit",
+        "uf",
+        "reason",
+        "dados",
+        position.alias("position"),
+        year.alias("year"),
+        F.when(position.isNotNull(), F.coalesce(F.get(F.col("cells"), position), F.lit(""))).alias("value"),
+        F.when(position.isNotNull(), F.array_position(F.col("_from_c"), year) == position - (start - 1)).alias("first"),
+    )
     value = F.col("value")
     kind = (
         F.when(F.col("reason").isNotNull(), "rejected")
@@ -135,16 +149,14 @@ def wide_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
 
     Built with a per-row year -> value map, so the pivot needs no shuffle. When a header
     repeats a year, its first column is used."""
+    start = layout.label_col + 1
     ann = annotate_blocks(slice_blocks(grid, layout=layout), layout)
-    accepted = ann.where(
-        F.col("geo_row").isNotNull() & F.col("header_row").isNotNull() & is_month_row(layout)
+    accepted = with_year_columns(
+        ann.where(F.col("geo_row").isNotNull() & F.col("header_row").isNotNull() & is_month_row(layout)), layout
     )
-    cells = F.col("cells")
-    header = F.col("header")
-    positions = year_positions(header, layout)
+    cells, from_c = F.col("cells"), F.col("_from_c")
     first_only = F.filter(
-        positions,
-        lambda s, i: F.array_position(F.transform(positions, lambda t: t["year"]), s["year"]) == i + 1,
+        F.col("_years"), lambda s: F.array_position(from_c, s["year"]) == s["position"] - (start - 1)
     )
     by_year = F.map_from_entries(
         F.transform(

@@ -18,7 +18,6 @@ from crossfold.operators.blocks import (
     label,
     reject_reason,
     slice_blocks,
-    year_positions,
 )
 
 
@@ -69,7 +68,7 @@ def reconcile_sheet_totals(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tol
     accepted = ann.where(F.col("geo_row").isNotNull() & F.col("header_row").isNotNull() & F.col("total").isNotNull())
     cells, total = F.col("cells"), F.col("total")
     month_items = F.transform(
-        year_positions(F.col("header"), layout),
+        F.col("years"),
         lambda s: F.struct(
             s["position"].alias("position"),
             s["year"].alias("year"),
@@ -78,7 +77,7 @@ def reconcile_sheet_totals(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tol
         ),
     )
     total_items = F.transform(
-        year_positions(F.col("header"), layout),
+        F.col("years"),
         lambda s: F.struct(
             s["position"].alias("position"),
             s["year"].alias("year"),
@@ -111,11 +110,11 @@ def block_inventory(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     reason = reject_reason(F.col("geo_row"), F.col("header_row"))
     cells = F.col("cells")
     numeric = F.filter(
-        year_positions(F.col("header"), layout),
+        F.col("years"),
         lambda s: is_number(F.coalesce(F.get(cells, s["position"]), F.lit(""))),
     )
     n_facts = F.when(reason.isNull() & is_month_row(layout), F.size(numeric)).otherwise(0)
-    years = F.transform(year_positions(F.col("header"), layout), lambda s: s["year"])
+    years = F.transform(F.col("years"), lambda s: s["year"])
     per_block = ann.groupBy(*BLOCK_KEY).agg(
         F.max(reason).alias("reason"),
         F.max(F.array_min(years)).alias("first_year"),
