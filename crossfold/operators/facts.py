@@ -49,10 +49,14 @@ def latest_rows(history: DataFrame, keep_null_month: bool = True) -> DataFrame:
 
 def load_totals(history: DataFrame) -> DataFrame:
     """Volume and row count per key and load over the distinct dated rows:
-    ``product, uf, unit, year_month, created_at, volume, rows``."""
-    dated = history.where(F.col("year_month").isNotNull()).select(*FACT_COLUMNS).dropDuplicates()
+    ``product, uf, unit, year_month, created_at, volume, rows``.
+
+    Within one key and load, distinct rows are distinct volumes, so distinct aggregates do
+    the de-duplication: they combine map-side by (key, load, volume) and shuffle once by
+    (key, load)."""
+    dated = history.where(F.col("year_month").isNotNull())
     return dated.groupBy(*FACT_KEY, "created_at").agg(
-        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("rows")
+        F.sum_distinct("volume").alias("volume"), F.count_distinct("volume").alias("rows")
     )
 
 
