@@ -105,3 +105,10 @@ def run_current_facts(
 def read_current_facts(spark: SparkSession, sink: str) -> DataFrame:
     """The current facts from the sink: per key, the distinct rows of its latest load."""
     return latest_rows(spark.read.parquet(sink), keep_null_month=True)
+
+
+def compact_current_facts(spark: SparkSession, sink: str, dst: str) -> DataFrame:
+    """Write the resolved current facts to ``dst`` and read them back, so readers can use the
+    compact copy instead of resolving the growing sink."""
+    read_current_facts(spark, sink).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)

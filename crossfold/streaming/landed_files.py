@@ -102,3 +102,10 @@ def read_landed_facts(spark: SparkSession, sink: str) -> DataFrame:
         (F.col("copy_time") == F.col("_n.copy_time")) & (F.col("batch_id") == F.col("_n.batch_id"))
     )
     return current.where(~F.col("marker")).select(*FACT_COLUMNS, "path")
+
+
+def compact_landed_facts(spark: SparkSession, sink: str, dst: str) -> DataFrame:
+    """Write the resolved facts (newest copy per path) to ``dst`` and read them back, so
+    readers can use the compact copy instead of resolving the growing sink."""
+    read_landed_facts(spark, sink).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)

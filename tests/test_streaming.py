@@ -44,6 +44,8 @@ def test_current_facts_stream_matches_snapshot_in_any_order(spark, scratch):
     want = latest_facts_snapshot(spark.createDataFrame(everything, FACT_SCHEMA))
     assert normalized(tuple(r) for r in got.collect()) == normalized(tuple(r) for r in want.collect())
     assert len(got.collect()) == 3  # k at day 3 with volumes 1 and 2, n at day 2
+    compact = cf.compact_current_facts(spark, sink, f"{scratch}/compact")
+    assert normalized(tuple(r) for r in compact.collect()) == normalized(tuple(r) for r in got.collect())
 
 
 # a made-up sheet export: skipped first line, title, place, header, one month
@@ -75,6 +77,7 @@ def test_landed_stream_keeps_only_the_newest_copy(spark, scratch):
         lf.run_landed_files_to_facts(spark, source, sink, ck, quarantine)
     got = [(r.path, r.volume, r.uf) for r in lf.read_landed_facts(spark, sink).collect()]
     assert got == [("a.csv", 2.0, "NORTE")]
+    assert lf.compact_landed_facts(spark, sink, f"{scratch}/compact").count() == 1
     assert [r.path for r in spark.read.parquet(quarantine).collect()] == ["b.csv"]
 
 
