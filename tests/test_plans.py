@@ -43,3 +43,27 @@ def test_current_facts_never_gather_a_key(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Window" not in plan, plan
+
+
+# A global total (one row per task combined in one place) and Unicode folds of distinct
+# labels are the only places where a single partition or Python appears.
+ALLOWED = {
+    "approx_frequent_labels": {"SinglePartition"},
+    "month_label_audit": {"ArrowEvalPython"},
+    "uf_name_variants": {"ArrowEvalPython"},
+}
+WATCHED = ("SinglePartition", "BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+
+
+def test_every_job_plan(spark, data_dir):
+    from crossfold.__main__ import available
+
+    folder = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name, fn in sorted(available().items()):
+            plan = _plan(fn(spark, folder))
+            found = {k for k in WATCHED if k in plan}
+            assert found <= ALLOWED.get(name, set()), (name, found)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
