@@ -49,22 +49,17 @@ def _parents() -> dict[str, str]:
     return parents
 
 
-def region_rollup_check(history: DataFrame, tolerance: float = 1.0) -> DataFrame:
-    """Per product, unit, month and parent place (a region or the country): the parent's own
-    current volume against the sum over its member places, with how many members have
-    rows. One aggregation over both sides stacked, keyed by the parent."""
-    parents = _parents()
-    parent_of = F.create_map(*[x for k, v in parents.items() for x in (F.lit(k), F.lit(v))])
-    parent_names = sorted(set(parents.values()))
-    monthly = monthly_series(history).where(F.col("uf").isNotNull()).select(
-        "product", "unit", "uf", "year_month", "volume"
-    )
+def _rollup(monthly: DataFrame, parent: F.Column, tolerance: float) -> DataFrame:
+    """Each parent place's own volume against the sum over its member places, per product,
+    unit and month. Both sides are stacked and aggregated once on the parent, so a parent
+    with very many members is combined map-side."""
     none = F.lit(None).cast("double")
     members = monthly.select(
-        "product", "unit", "year_month", F.try_element_at(parent_of, F.col("uf")).alias("place"),
+        "product", "unit", "year_month", parent.alias("place"),
         none.alias("reported"), F.col("volume").alias("member_volume"), F.lit(1).alias("is_member"),
     ).where(F.col("place").isNotNull())
-    own = monthly.where(F.col("uf").isin(parent_names)).select(
+    parents = members.select(F.col("place").alias("uf")).distinct()
+    own = monthly.join(parents, "uf", "left_semi").select(
         "product", "unit", "year_month", F.col("uf").alias("place"),
         F.col("volume").alias("reported"), none.alias("member_volume"), F.lit(0).alias("is_member"),
     )
@@ -79,6 +74,31 @@ def region_rollup_check(history: DataFrame, tolerance: float = 1.0) -> DataFrame
     )
 
 
+def _monthly_places(history: DataFrame) -> DataFrame:
+    return monthly_series(history).where(F.col("uf").isNotNull()).select(
+        "product", "unit", "uf", "year_month", "volume"
+    )
+
+
+def region_rollup_check(history: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Per product, unit, month and parent place (a region or the country): the parent's own
+    current volume against the sum over its member places, with how many members have rows."""
+    parents = _parents()
+    parent_of = F.create_map(*[x for k, v in parents.items() for x in (F.lit(k), F.lit(v))])
+    return _rollup(_monthly_places(history), F.try_element_at(parent_of, F.col("uf")), tolerance)
+
+
+# How a municipality is written as a place: "<STATE> - MUNICÍPIO <code>".
+MUNICIPALITY_PATTERN = r"^(.+) - MUNICÍPIO .+$"
+
+
+def municipality_rollup_check(history: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Per product, unit, month and state: the state's own current volume against the sum over
+    its municipalities (places written ``<STATE> - MUNICÍPIO <code>``)."""
+    state = F.nullif(F.regexp_extract(F.col("uf"), MUNICIPALITY_PATTERN, 1), F.lit(""))
+    return _rollup(_monthly_places(history), state, tolerance)
+
+
 _MAPPING_ROWS = ",\n".join(
     "('{}', '{}')".format(k, v) for k, v in sorted(_parents().items())
 )
@@ -96,3 +116,18 @@ SELECT product, unit, year_month, place, max(reported) AS reported, sum(member_v
        CAST(sum(is_member) AS BIGINT) AS members, abs(max(reported) - sum(member_volume)) <= 1.0 AS matches
 FROM stacked GROUP BY product, unit, year_month, place
 """
+
+MUNICIPALITY_ROLLUP_CHECK_SQL = CURRENT_FACTS_SQL + """
+, m AS (SELECT product, unit, uf, year_month, sum(volume) AS volume FROM cur WHERE uf IS NOT NULL GROUP BY ALL),
+p AS (SELECT DISTINCT uf, regexp_extract(uf, '^(.+) - MUNICÍPIO .+$', 1) AS parent FROM m
+      WHERE regexp_matches(uf, '^(.+) - MUNICÍPIO .+$')),
+stacked AS (
+    SELECT product, unit, year_month, uf AS place, volume AS reported, NULL::DOUBLE AS member_volume, 0 AS is_member
+    FROM m WHERE uf IN (SELECT parent FROM p)
+    UNION ALL
+    SELECT product, unit, year_month, p.parent, NULL::DOUBLE, volume, 1 FROM m JOIN p USING (uf)
+)
+SELECT product, unit, year_month, place, max(reported) AS reported, sum(member_volume) AS computed,
+       CAST(sum(is_member) AS BIGINT) AS members, abs(max(reported) - sum(member_volume)) <= 1.0 AS matches
+FROM stacked GROUP BY product, unit, year_month, place
+"""

@@ -126,6 +126,13 @@ def region_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check(_history(spark, tables_dir))
 
 
+def municipality_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States against the sum of their municipalities."""
+    from crossfold.operators.rollups import municipality_rollup_check as check
+
+    return check(_history(spark, tables_dir))
+
+
 def state_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's share of a place's yearly volume, per unit."""
     return fx.state_product_mix(_history(spark, tables_dir))

@@ -34,7 +34,7 @@ def landing_to_serving(
     blocks and non-numeric cells), ``compiled`` (partitioned facts), ``serving`` (the
     serving table's files when it lives in the session catalog)."""
     raw = stage_raw_files(listing, f"{root}/raw")
-    validate_landed_files(listing, quarantine=f"{root}/quarantine").write.mode("overwrite").parquet(f"{root}/validation")
+    validate_landed_files(listing, quarantine=f"{root}/quarantine")
     grid = decode_sheet_exports(raw)
     facts = sheets_to_facts(grid, layout, report_dir=f"{root}/reports")
     write_partitioned_parquet(facts, f"{root}/compiled", layout.partition_by)

@@ -38,7 +38,8 @@ def test_matches_sql(spark, data_dir, scale, name, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_region_rollup_matches_sql(spark, data_dir, scale):
+def test_rollups_match_sql(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     history = read_table(spark, folder, "facts_history")
     assert_same(rx.region_rollup_check(history), rx.REGION_ROLLUP_CHECK_SQL, folder)
+    assert_same(rx.municipality_rollup_check(history), rx.MUNICIPALITY_ROLLUP_CHECK_SQL, folder)
