@@ -434,3 +434,33 @@ STATE_PRODUCT_MIX_SQL = CURRENT_FACTS_SQL + """
 SELECT uf, unit, year, product, volume, total, CASE WHEN total <> 0 THEN volume / total END AS share
 FROM (SELECT *, sum(volume) OVER (PARTITION BY uf, unit, year) AS total FROM y)
 """
+
+
+def series_revision_history(history: DataFrame) -> DataFrame:
+    """Per series and load: how many months the load published, how many of them it revised
+    (a different volume than the key's previous load), how many it published for the first
+    time, and the total absolute revision. Built on per-(key, load) totals; the window that
+    finds a key's previous load holds one row per load of that key."""
+    totals = load_totals(history)
+    w = Window.partitionBy(*FACT_KEY).orderBy("created_at")
+    prev = totals.select("*", F.lag("volume").over(w).alias("_prev"), F.lag("created_at").over(w).alias("_prev_at"))
+    revised = F.col("_prev_at").isNotNull() & (F.col("volume") != F.col("_prev"))
+    return prev.groupBy(*SERIES, "created_at").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count_if(revised).alias("revised"),
+        F.count_if(F.col("_prev_at").isNull()).alias("first_published"),
+        F.coalesce(F.sum(F.when(revised, F.abs(F.col("volume") - F.col("_prev")))), F.lit(0.0)).alias("revision"),
+    )
+
+
+SERIES_REVISION_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM facts_history WHERE year_month IS NOT NULL),
+t AS (SELECT product, uf, unit, year_month, created_at, sum(volume) AS volume FROM d GROUP BY ALL),
+p AS (SELECT *, lag(volume) OVER w AS prev, lag(created_at) OVER w AS prev_at FROM t
+      WINDOW w AS (PARTITION BY product, uf, unit, year_month ORDER BY created_at))
+SELECT product, unit, uf, created_at, count(*) AS months,
+       count(*) FILTER (WHERE prev_at IS NOT NULL AND volume <> prev) AS revised,
+       count(*) FILTER (WHERE prev_at IS NULL) AS first_published,
+       coalesce(sum(abs(volume - prev)) FILTER (WHERE prev_at IS NOT NULL AND volume <> prev), 0.0) AS revision
+FROM p GROUP BY product, unit, uf, created_at
+"""

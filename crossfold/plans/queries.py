@@ -133,6 +133,11 @@ def municipality_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return check(_history(spark, tables_dir))
 
 
+def series_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and load: months published, revised and new, and the total revision."""
+    return fx.series_revision_history(_history(spark, tables_dir))
+
+
 def state_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's share of a place's yearly volume, per unit."""
     return fx.state_product_mix(_history(spark, tables_dir))

@@ -26,6 +26,7 @@ CASES = [
     ("volume_anomaly_flags", fx.VOLUME_ANOMALY_FLAGS_SQL),
     ("preview_facts", fx.PREVIEW_FACTS_SQL),
     ("state_product_mix", fx.STATE_PRODUCT_MIX_SQL),
+    ("series_revision_history", fx.SERIES_REVISION_HISTORY_SQL),
 ]
 
 
