@@ -1,12 +1,12 @@
-"""Classify the value cells of every block in one pass over the grid.
-
-Each accepted block contributes one ``row`` entry per month row (its unit, place and
-label) and one entry per (month row, year column) cell, tagged ``number``, ``blank`` or
-``text``; each rejected block contributes one ``rejected`` entry with its reason. Facts,
-the quarantine of non-numeric cells, the rejected-block report and the wide cross-tab rows
-are all derived from this one table, so a job that needs several of them scans and
-shuffles the grid once and writes one table (``materialize_cells``), partitioned by kind
-so that each output reads only its own part.
+"""Read the value cells of every block in one pass over the grid.
+
+``block_value_rows`` keeps, from the sliced and annotated blocks, what every later output
+needs: each month row of an accepted block (its cells, unit, place, label and the block's
+year columns) and one row per rejected block with its reason. From that table facts, the
+quarantine of non-numeric cells and the rejected-block report are narrow explodes or
+filters, and the wide cross-tab rows a narrow projection, so a job that needs several of
+them scans and shuffles the grid once and writes one table (``materialize_block_rows``),
+partitioned by kind so that each output reads only its own part.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crossfold.functions import is_number, month_index, month_start, to_number
 from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, FACT_COLUMNS, Layout
@@ -29,13 +28,6 @@ from crossfold.operators.blocks import (
     slice_blocks,
 )
 
-_POSITION = T.StructType(
-    [
-        T.StructField("position", T.IntegerType()),
-        T.StructField("year", T.StringType()),
-    ]
-)
-
 
 def with_year_columns(ann: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Add ``_years`` (the block's allowed-year positions) and ``_from_c`` (the header from
@@ -48,19 +40,15 @@ def with_year_columns(ann: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
     )
 
 
-def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``sheet_id, anchor_idx, product, row_idx, title, unit, uf, reason, dados, position,
-    year, value, kind`` for every value cell of accepted blocks and every rejected block."""
-    start = layout.label_col + 1
+def block_value_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``sheet_id, anchor_idx, product, row_idx, title, unit, uf, reason, dados, cells, _years,
+    _from_c, kind``: every month row of an accepted block (``kind = 'month'``) and the anchor
+    row of every rejected block (``kind = 'rejected'``, with its reason)."""
     ann = with_year_columns(annotate_blocks(slice_blocks(grid, layout=layout), layout), layout)
     reason = reject_reason(F.col("geo_row"), F.col("header_row"))
-    marker = F.array(F.lit(None).cast(_POSITION))
-    items = (
-        F.when(reason.isNull() & is_month_row(layout), F.concat(marker, F.col("_years")))
-        .when(reason.isNotNull() & (F.col("row_idx") == F.col("anchor_idx")), marker)
-        .otherwise(F.array().cast(T.ArrayType(_POSITION)))
-    )
-    exploded = ann.select(
+    month = reason.isNull() & is_month_row(layout)
+    rejected = reason.isNotNull() & (F.col("row_idx") == F.col("anchor_idx"))
+    return ann.where(month | rejected).select(
         *BLOCK_KEY,
         "row_idx",
         "title",
@@ -69,56 +57,47 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
         reason.alias("reason"),
         F.upper(label(layout)).alias("dados"),
         "cells",
+        "_years",
         "_from_c",
-        F.explode(items).alias("c"),
+        F.when(reason.isNull(), F.lit("month")).otherwise(F.lit("rejected")).alias("kind"),
+    )
+
+
+def cells_from_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per (month row, year column) cell: ``position, year, value, first`` and
+    ``kind`` ``number``, ``blank`` or ``text``. Plain array lookups, compiled code."""
+    start = layout.label_col + 1
+    exploded = rows.where(F.col("kind") == "month").select(
+        *BLOCK_KEY, "row_idx", "unit", "uf", "dados", "cells", "_from_c", F.explode("_years").alias("c")
     )
     position = F.col("c.position").cast("int")
     year = F.col("c.year")
-    out = exploded.select(
+    value = F.coalesce(F.get(F.col("cells"), position), F.lit(""))
+    kind = F.when(value == "", "blank").when(is_number(value), "number").otherwise("text")
+    return exploded.select(
         *BLOCK_KEY,
         "row_idx",
-        "title",
         "unit",
         "uf",
-        "reason",
         "dados",
         position.alias("position"),
         year.alias("year"),
-        F.when(position.isNotNull(), F.coalesce(F.get(F.col("cells"), position), F.lit(""))).alias("value"),
-        F.when(position.isNotNull(), F.array_position(F.col("_from_c"), year) == position - (start - 1)).alias("first"),
-    )
-    value = F.col("value")
-    kind = (
-        F.when(F.col("reason").isNotNull(), "rejected")
-        .when(F.col("position").isNull(), "row")
-        .when(value == "", "blank")
-        .when(is_number(value), "number")
-        .otherwise("text")
+        value.alias("value"),
+        (F.array_position(F.col("_from_c"), year) == position - (start - 1)).alias("first"),
+        kind.alias("kind"),
     )
-    return out.withColumn("kind", kind)
 
 
-def materialize_cells(grid: DataFrame, path: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Write the classified cells (blank cells left out) to ``path`` partitioned by kind and
-    read them back: the single pass over the grid that facts and reports share."""
-    cells = classify_block_cells(grid, layout).where(F.col("kind") != "blank")
-    cells.write.mode("overwrite").partitionBy("kind").parquet(path)
-    return grid.sparkSession.read.parquet(path)
+def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every value cell of accepted blocks, classified (see ``cells_from_rows``)."""
+    return cells_from_rows(block_value_rows(grid, layout), layout)
 
 
-def wide_from_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Wide rows from classified cells: one per month row, one ``cl_<year>`` per allowed year
-    (the first column of a repeated year; null when blank, text or absent). One aggregation
-    on the block key and row."""
-    rows = cells.where(F.col("kind").isin("row", "number", "text"))
-    num = F.when(F.col("kind") == "number", F.col("value").cast("double"))
-    year_cols = [
-        F.max(F.when((F.col("year") == y) & F.col("first"), num)).alias(f"{layout.prefix}{y}") for y in layout.years
-    ]
-    g = rows.groupBy(*BLOCK_KEY, "row_idx").agg(
-        F.max(F.when(F.col("kind") == "row", F.struct("unit", "uf", "dados"))).alias("_r"), *year_cols
-    )
-    return g.select(*BLOCK_KEY, "row_idx", "_r.unit", "_r.uf", "_r.dados", *[f"{layout.prefix}{y}" for y in layout.years])
+def materialize_block_rows(grid: DataFrame, path: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Write ``block_value_rows`` to ``path`` partitioned by kind and read it back: the single
+    pass over the grid that facts, reports and wide rows share."""
+    block_value_rows(grid, layout).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return grid.sparkSession.read.parquet(path)
 
 
 def facts_from_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None) -> DataFrame:
@@ -139,21 +118,17 @@ def quarantine_from_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("kind") == "text").select(*BLOCK_KEY, "row_idx", "year", "value")
 
 
-def rejected_from_cells(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("kind") == "rejected").select(*BLOCK_KEY, "title", "reason")
+def rejected_from_rows(rows: DataFrame) -> DataFrame:
+    """Blocks without a geography or a header row, with the reason."""
+    return rows.where(F.col("kind") == "rejected").select(*BLOCK_KEY, "title", "reason")
 
 
-def wide_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per month row of every accepted block, with one ``cl_<year>`` double column
-    per allowed year (null when the block has no such column, or the cell is blank or text).
-
-    Built with a per-row year -> value map, so the pivot needs no shuffle. When a header
-    repeats a year, its first column is used."""
+def wide_from_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per month row, one ``cl_<year>`` double per allowed year (null when the block
+    has no such column, or the cell is blank or text; the first column of a repeated year).
+    A per-row year -> value map, so the pivot needs no shuffle."""
     start = layout.label_col + 1
-    ann = annotate_blocks(slice_blocks(grid, layout=layout), layout)
-    accepted = with_year_columns(
-        ann.where(F.col("geo_row").isNotNull() & F.col("header_row").isNotNull() & is_month_row(layout)), layout
-    )
+    months = rows.where(F.col("kind") == "month")
     cells, from_c = F.col("cells"), F.col("_from_c")
     first_only = F.filter(
         F.col("_years"), lambda s: F.array_position(from_c, s["year"]) == s["position"] - (start - 1)
@@ -164,16 +139,21 @@ def wide_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
             lambda s: F.struct(s["year"], to_number(F.coalesce(F.get(cells, s["position"]), F.lit("")))),
         )
     )
-    return accepted.select(
+    return months.select(
         *BLOCK_KEY,
         "row_idx",
         "unit",
         "uf",
-        F.upper(label(layout)).alias("dados"),
+        "dados",
         *[F.try_element_at(by_year, F.lit(y)).alias(f"{layout.prefix}{y}") for y in layout.years],
     )
 
 
+def wide_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Wide rows straight from the grid (see ``wide_from_rows``)."""
+    return wide_from_rows(block_value_rows(grid, layout), layout)
+
+
 EXTRACT_CROSSTABS_SQL = BLOCK_CELLS_SQL + """
 , firsts AS (SELECT *, row_number() OVER (PARTITION BY sheet_id, anchor_idx, product, row_idx, year ORDER BY position) AS k
              FROM cells)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from crossfold.layout import DEFAULT_LAYOUT, Layout
 from crossfold.operators.cells import (
-    classify_block_cells,
+    block_value_rows,
+    cells_from_rows,
     facts_from_cells,
-    materialize_cells,
+    materialize_block_rows,
     quarantine_from_cells,
-    rejected_from_cells,
-    wide_from_cells,
-    wide_rows,
+    rejected_from_rows,
+    wide_from_rows,
 )
 
 
@@ -30,18 +30,28 @@ class Extraction:
 
 
 def extract(
-    grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None, cells: DataFrame | None = None
+    grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None, rows: DataFrame | None = None
 ) -> Extraction:
-    """Lazy facts and reports. Pass ``cells`` (a materialized ``classify_block_cells``) to
-    derive all three from one scan; ``grid`` is then not read."""
-    cells = classify_block_cells(grid, layout) if cells is None else cells
+    """Lazy facts and reports. Pass ``rows`` (materialized ``block_value_rows``) to derive all
+    three from one scan of the grid; ``grid`` is then not read."""
+    rows = block_value_rows(grid, layout) if rows is None else rows
+    cells = cells_from_rows(rows, layout)
     return Extraction(
         facts=facts_from_cells(cells, layout, at),
-        rejected=rejected_from_cells(cells),
+        rejected=rejected_from_rows(rows),
         quarantined=quarantine_from_cells(cells),
     )
 
 
+def _materialize(grid: DataFrame, layout: Layout, report_dir: str) -> DataFrame:
+    """Write the block rows once under ``report_dir/rows`` (``kind=rejected`` is the report of
+    blocks without a geography or header row) and the non-numeric cells under
+    ``report_dir/quarantine``, and return the stored rows."""
+    rows = materialize_block_rows(grid, f"{report_dir}/rows", layout)
+    quarantine_from_cells(cells_from_rows(rows, layout)).write.mode("overwrite").parquet(f"{report_dir}/quarantine")
+    return rows
+
+
 def sheets_to_facts(
     grid: DataFrame,
     layout: Layout = DEFAULT_LAYOUT,
@@ -51,33 +61,29 @@ def sheets_to_facts(
     """Every anchored month-by-year block of every sheet, straight into the typed monthly
     fact table ``year_month, uf, product, unit, volume, created_at``.
 
-    With ``report_dir``, the classified cells are written there once, partitioned by kind:
-    ``kind=rejected`` reports the blocks without a geography or header row and
-    ``kind=text`` quarantines the non-numeric cells, and the facts are read from
-    ``kind=number``. The grid is scanned once for all of them."""
+    With ``report_dir``, the grid is read once: the block rows are stored there (rejected
+    blocks reported under ``rows/kind=rejected``), the non-numeric cells are quarantined
+    under ``quarantine``, and the facts are read from the stored rows."""
     if report_dir is None:
         return extract(grid, layout, at).facts
-    cells = materialize_cells(grid, f"{report_dir}/cells", layout)
-    return extract(grid, layout, at, cells=cells).facts
+    return extract(grid, layout, at, rows=_materialize(grid, layout, report_dir)).facts
 
 
 def extract_crosstabs(
     grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, report_dir: str | None = None
 ) -> DataFrame:
     """Wide rows: one per month row of every accepted block, one ``cl_<year>`` per allowed
-    year. With ``report_dir``, the classified cells are written there once (rejected blocks
-    and non-numeric cells reported as in ``sheets_to_facts``) and the wide rows are pivoted
-    from them; without it they are built straight from the grid with no shuffle beyond
-    the block window."""
-    if report_dir is None:
-        return wide_rows(grid, layout)
-    return wide_from_cells(materialize_cells(grid, f"{report_dir}/cells", layout), layout)
+    year. With ``report_dir``, rejected blocks and non-numeric cells are reported there as in
+    ``sheets_to_facts`` and the wide rows are projected from the stored rows, with no
+    shuffle beyond the block window in either case."""
+    rows = block_value_rows(grid, layout) if report_dir is None else _materialize(grid, layout, report_dir)
+    return wide_from_rows(rows, layout)
 
 
 def read_reports(spark: SparkSession, report_dir: str, at: dt.datetime | None = None) -> Extraction:
     """The facts and reports written under ``report_dir`` by ``sheets_to_facts`` or
     ``extract_crosstabs``."""
-    return extract(None, at=at, cells=spark.read.parquet(f"{report_dir}/cells"))
+    return extract(None, at=at, rows=spark.read.parquet(f"{report_dir}/rows"))
 
 
 def unpivot_years(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
