@@ -2,11 +2,14 @@
 
 Blocks have a fixed height, so two blocks of a sheet overlap exactly when their anchors are
 fewer than ``height`` rows apart, and a group is a maximal run of anchors with gaps below
-``height``. A run starts at an anchor with no other anchor in the ``height - 1`` rows above
-it (an equi-join against the rows each anchor covers), and every block belongs to the
-nearest start at or above it. That lookup is done in two levels, within chunks of
-``chunk`` rows and then across the chunk summaries of a sheet, so a sheet with a very large
-number of blocks never lands in a single task.
+``height``: a run starts at an anchor whose previous anchor is ``height`` or more rows
+above it (or that has none), and every block belongs to the nearest start at or above it.
+
+Both lookups ("previous anchor" and "nearest start above") are done in two levels: a
+window within chunks of ``chunk`` rows of a sheet, and, for the first anchors of a chunk,
+a value carried from the summaries of the sheet's earlier chunks. Chunk windows share one
+partitioning, and the per-sheet window runs over one summary row per chunk, so a sheet with
+a very large number of blocks never lands in a single task.
 """
 
 from __future__ import annotations
@@ -18,23 +21,34 @@ from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, Layout
 from crossfold.operators.blocks import find_anchors
 
 
+def _carried(summaries: DataFrame, column: str, name: str) -> DataFrame:
+    """Per (sheet, chunk), the maximum of ``column`` over the sheet's earlier chunks."""
+    before = Window.partitionBy("sheet_id").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    return summaries.select("sheet_id", "_c", F.max(column).over(before).alias(name))
+
+
 def overlapping_block_groups(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, chunk: int = 4096) -> DataFrame:
     blocks = find_anchors(grid, layout).select(*BLOCK_KEY)
-    anchors = blocks.select("sheet_id", "anchor_idx").distinct()
-    reach = layout.height - 1
-    covered = anchors.select(
-        "sheet_id", F.explode(F.sequence(F.col("anchor_idx") + 1, F.col("anchor_idx") + reach)).alias("anchor_idx")
-    ).distinct()
-    starts = anchors.join(covered, ["sheet_id", "anchor_idx"], "left_anti").withColumn("is_start", F.lit(True))
-    flagged = anchors.join(starts, ["sheet_id", "anchor_idx"], "left").withColumn("_c", F.floor(F.col("anchor_idx") / chunk))
-    start_at = F.when(F.col("is_start"), F.col("anchor_idx"))
-    within = Window.partitionBy("sheet_id", "_c").orderBy("anchor_idx").rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("_local", F.max(start_at).over(within))
-    summaries = flagged.groupBy("sheet_id", "_c").agg(F.max(start_at).alias("_chunk_start"))
-    before = Window.partitionBy("sheet_id").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select("sheet_id", "_c", F.max("_chunk_start").over(before).alias("_carried"))
-    first = local.join(carried, ["sheet_id", "_c"]).select(
-        "sheet_id", "anchor_idx", F.coalesce("_local", "_carried").alias("group_first")
+    anchors = (
+        blocks.select("sheet_id", "anchor_idx")
+        .distinct()
+        .withColumn("_c", F.floor(F.col("anchor_idx") / chunk))
+        .repartition("sheet_id", "_c")
+    )
+    in_chunk = Window.partitionBy("sheet_id", "_c").orderBy("anchor_idx")
+    with_prev = anchors.withColumn("_prev", F.lag("anchor_idx").over(in_chunk))
+    last = with_prev.groupBy("sheet_id", "_c").agg(F.max("anchor_idx").alias("_last"))
+    prev = with_prev.join(_carried(last, "_last", "_prev_chunk"), ["sheet_id", "_c"])
+    gap = F.col("anchor_idx") - F.coalesce(F.col("_prev"), F.col("_prev_chunk"))
+    flagged = prev.withColumn(
+        "_start", F.when(gap.isNull() | (gap >= layout.height), F.col("anchor_idx"))
+    )
+    running = flagged.withColumn(
+        "_local", F.max("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    starts = flagged.groupBy("sheet_id", "_c").agg(F.max("_start").alias("_chunk_start"))
+    first = running.join(_carried(starts, "_chunk_start", "_carried_start"), ["sheet_id", "_c"]).select(
+        "sheet_id", "anchor_idx", F.coalesce("_local", "_carried_start").alias("group_first")
     )
     labelled = blocks.join(first, ["sheet_id", "anchor_idx"])
     sizes = labelled.groupBy("sheet_id", "group_first").agg(F.count(F.lit(1)).alias("group_size"))

@@ -102,3 +102,25 @@ def test_totals_are_reconciled(spark):
 def test_repeated_year_keeps_every_cell_as_a_fact(spark):
     grid = _grid(spark, _block("GLP TOTAL (t)", header=("Dados", "2020", "2020"), months=[("Janeiro", "1", "2")]))
     assert sorted(f.volume for f in sheets_to_facts(grid, at=AT).collect()) == [1.0, 2.0]
+
+
+def test_groups_carry_across_chunks(spark):
+    grid = _grid(spark, *[_block("GLP TOTAL (t)") for _ in range(5)], gap=10)
+    extra = golden_grid(spark, sheet="x/y.xls#Plan1", rows={80: row("GLP TOTAL (t)")})
+    for chunk in (7, 16, 4096):
+        got = sorted(
+            (r.anchor_idx, r.group_first, r.group_size)
+            for r in groups.overlapping_block_groups(grid.unionByName(extra), chunk=chunk).collect()
+        )
+        assert got == [(0, 0, 5), (10, 0, 5), (20, 0, 5), (30, 0, 5), (40, 0, 5), (80, 80, 1)], chunk
+
+
+def test_group_chunking_changes_nothing(spark, data_dir):
+    import os
+
+    from crossfold.sources.tables import read_table
+
+    grid = read_table(spark, os.path.join(data_dir, "odd"), "sheet_grid")
+    small = {tuple(r) for r in groups.overlapping_block_groups(grid, chunk=5).collect()}
+    large = {tuple(r) for r in groups.overlapping_block_groups(grid).collect()}
+    assert small == large
