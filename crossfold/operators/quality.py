@@ -61,37 +61,21 @@ def _fold_ascii(text: str) -> str:
 def reconcile_sheet_totals(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tolerance: float = 1.0) -> DataFrame:
     """Each accepted block's printed yearly totals against the sum of its numeric month cells.
 
-    Month rows contribute their cells and the anchor row contributes the totals row's cells,
-    so one aggregation on the block key (already the window's partitioning) does the check."""
+    Month rows contribute their cells and the anchor row the totals row's cells (both plain
+    array lookups after exploding the block's year columns), so one aggregation on the block
+    key, already the window's partitioning, does the check."""
     ann = annotate_blocks(slice_blocks(grid, layout=layout), layout)
     accepted = ann.where(F.col("geo_row").isNotNull() & F.col("header_row").isNotNull() & F.col("total").isNotNull())
-    cells, total = F.col("cells"), F.col("total")
-    month_items = F.transform(
-        F.col("years"),
-        lambda s: F.struct(
-            s["position"].alias("position"),
-            s["year"].alias("year"),
-            to_number(F.coalesce(F.get(cells, s["position"]), F.lit(""))).alias("num"),
-            F.lit(None).cast("string").alias("reported"),
-        ),
-    )
-    total_items = F.transform(
-        F.col("years"),
-        lambda s: F.struct(
-            s["position"].alias("position"),
-            s["year"].alias("year"),
-            F.lit(None).cast("double").alias("num"),
-            F.coalesce(F.get(total, s["position"]), F.lit("")).alias("reported"),
-        ),
-    )
-    items = (
-        F.when(is_month_row(layout), month_items)
-        .when(F.col("row_idx") == F.col("anchor_idx"), total_items)
+    is_totals = F.col("row_idx") == F.col("anchor_idx")
+    rows = accepted.where(is_month_row(layout) | is_totals).select(
+        *BLOCK_KEY, is_totals.alias("_totals"), "cells", "total", F.explode("years").alias("y")
     )
-    exploded = accepted.select(*BLOCK_KEY, F.inline(items))
-    g = exploded.groupBy(*BLOCK_KEY, "position", "year").agg(
-        F.coalesce(F.sum("num"), F.lit(0.0)).alias("computed"),
-        F.max("reported").alias("reported"),
+    position = F.col("y.position")
+    num = F.when(~F.col("_totals"), to_number(F.coalesce(F.get(F.col("cells"), position), F.lit(""))))
+    reported = F.when(F.col("_totals"), F.coalesce(F.get(F.col("total"), position), F.lit("")))
+    g = rows.groupBy(*BLOCK_KEY, position.alias("position"), F.col("y.year").alias("year")).agg(
+        F.coalesce(F.sum(num), F.lit(0.0)).alias("computed"),
+        F.max(reported).alias("reported"),
     )
     return g.where(is_number(F.col("reported"))).select(
         *BLOCK_KEY,
