@@ -2,9 +2,9 @@
 
 A posting says that a row has a key; rows that share a key may be alike. Lists of a few rows are
 compared pair by pair. In a longer list every row is first compared with its neighbours and the
-list's first row, and then only rows that are still in different components are compared with each
-other. So a list whose rows are all alike costs in proportion to its length, and no link between
-two components is missed."""
+list's first row. What is left are lists whose rows are still in different components. Exact joins
+compare all such rows with each other; others compare one row of each component, as above. So a list
+whose rows are all alike costs in proportion to its length either way."""
 
 from __future__ import annotations
 
@@ -109,19 +109,28 @@ def _across(postings: DataFrame, groups: DataFrame, share: float) -> DataFrame:
     )
 
 
-def alike_components(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], share: float = 0.0) -> DataFrame:
+def _linked_lists(postings: DataFrame, share: float) -> DataFrame:
+    ordered = postings.repartition("key").sortWithinPartitions("key", "id")
+    return ordered.mapInArrow(_list_links(share), LISTS_SCHEMA)
+
+
+def _between_leaders(postings: DataFrame, groups: DataFrame, share: float) -> DataFrame:
+    """Pairs (a, b) of components that share a list, each by its first row there."""
+    named = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    leaders = named.groupBy("key", "component").agg(F.min(F.struct("id", "size")).alias("row"))
+    return _linked_lists(leaders.select("key", "row.*"), share).where("key is null").select("a", "b")
+
+
+def alike_components(
+    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], share: float = 0.0, exact: bool = True
+) -> DataFrame:
     """``id, component`` (the smallest id reachable) for the rows that have links.
 
     ``postings``: key, id, size. ``verify`` takes pairs (a, b) and returns those that are links.
-    Every pair that shares a key, and whose sizes allow it, is either verified or already joined by
-    verified links. Repeated postings count once."""
-    lists = stored(
-        postings.select("key", "id", F.col("size").cast("bigint"))
-        .repartition("key")
-        .sortWithinPartitions("key", "id")
-        .mapInArrow(_list_links(share), LISTS_SCHEMA),
-        "lists",
-    )
+    With ``exact``, every pair that shares a key, and whose sizes allow it, is either verified or
+    already joined by verified links; this takes the square of the length of a list whose rows are
+    not alike. Without it, the cost stays in proportion. Repeated postings count once."""
+    lists = stored(_linked_lists(postings.select("key", "id", F.col("size").cast("bigint")), share), "lists")
     pairs = lists.where("key is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     # First each row with the one it shares most with: that joins most groups.
     likely = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
@@ -130,7 +139,7 @@ def alike_components(postings: DataFrame, verify: Callable[[DataFrame], DataFram
     long = lists.where("key is not null").select("key", F.col("a").alias("id"), F.col("b").alias("size")).distinct()
     rest = stored(
         _apart(pairs.select("a", "b").join(likely, ["a", "b"], "left_anti"), groups)
-        .unionByName(_across(long, groups, share))
+        .unionByName((_across if exact else _between_leaders)(long, groups, share))
         .distinct(),
         "other-pairs",
     )

@@ -95,7 +95,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
         both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
         return both.where(F.pandas_udf(_alike, "boolean")("x", "y")).select("a", "b")
 
-    groups = alike_components(lines.select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint"), verify)
+    postings = lines.select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint")
+    groups = alike_components(postings, verify, exact=False)
     grouped = stored(
         places.join(groups, "id", "left").select("doc", "place", F.coalesce("component", "id").alias("line")), "line-groups"
     )
