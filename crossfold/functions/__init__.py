@@ -6,7 +6,6 @@ from crossfold.functions.text import (
     block_file_name,
     cell,
     empty_to_null,
-    is_blank,
     is_number,
     normalize_month,
     parenthesized_label,
@@ -18,7 +17,7 @@ from crossfold.functions.periods import (
     month_number,
     month_start,
     parse_year_month,
-    stamp_created_at,
+    load_time,
     year_from_name,
 )
 
@@ -28,7 +27,6 @@ __all__ = [
     "cell",
     "empty_to_null",
     "format_period",
-    "is_blank",
     "is_number",
     "month_index",
     "month_number",
@@ -36,7 +34,7 @@ __all__ = [
     "normalize_month",
     "parenthesized_label",
     "parse_year_month",
-    "stamp_created_at",
+    "load_time",
     "to_number",
     "year_from_name",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional '.' fraction, optional exponent.
 # Locale forms such as '1.234,5' and placeholders such as 'n/d' or '-' are text.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def cell(index: int, cells: str | Column = "cells") -> Column:
@@ -20,10 +20,6 @@ def empty_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def is_blank(c: Column) -> Column:
-    return F.coalesce(c, F.lit("")) == ""
-
-
 def parenthesized_label(c: Column) -> Column:
     """Text after the last '(' (the whole text when there is none), with every ')' removed
     from both ends and no other trimming: 'GLP TOTAL (t)' -> 't', 'a (b) (c)' -> 'c',

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -49,7 +49,6 @@ class Layout:
     prefix: str = "cl_"
     ids: tuple[str, ...] = ("Dados", "product", "unit", "uf")
     partition_by: tuple[str, ...] = ("product", "uf")
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def years(self) -> tuple[str, ...]:
@@ -91,6 +90,9 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+#: File streams skip files that are this much older than the newest one; late files must count.
+NO_FILE_TOO_OLD = "36500d"
+
 FACT_COLUMNS = tuple(FACT_SCHEMA.names)
 FACT_KEY = ("product", "uf", "unit", "year_month")
 SERIES = ("product", "unit", "uf")

@@ -11,14 +11,14 @@ from crossfold.operators.facts import current_facts
 
 
 def approx_distinct_sheets_per_product(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, lg_k: int = 14) -> DataFrame:
-    """Distinct sheets holding a block of each product, from mergeable HLL sketches.
+    """Distinct sheets holding a block of each product, from mergeable theta sketches.
 
-    With ``lg_k = 14`` the sketch stays exact for small counts and keeps a relative error
+    With ``lg_k = 14`` the sketch is exact for thousands of sheets and keeps a relative error
     near 1% for large ones. Repeated grid rows cannot change a distinct count, so the grid
     is not de-duplicated first."""
     anchors = find_anchors(grid, layout, dedupe=False)
     return anchors.groupBy("product").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("sheet_id", lg_k)).alias("sheets")
+        F.theta_sketch_estimate(F.theta_sketch_agg("sheet_id", lg_k)).alias("sheets")
     )
 
 

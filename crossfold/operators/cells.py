@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.functions import is_number, month_index, month_start, to_number
+from crossfold.functions import is_number, load_time, month_index, month_start, to_number
 from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, FACT_COLUMNS, Layout
 from crossfold.operators.blocks import (
     BLOCK_CELLS_SQL,
@@ -96,13 +96,14 @@ def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Da
 def materialize_block_rows(grid: DataFrame, path: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Write ``block_value_rows`` to ``path`` partitioned by kind and read it back: the single
     pass over the grid that facts, reports and wide rows share."""
-    block_value_rows(grid, layout).write.mode("overwrite").partitionBy("kind").parquet(path)
-    return grid.sparkSession.read.parquet(path)
+    rows = block_value_rows(grid, layout)
+    rows.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return grid.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def facts_from_cells(cells: DataFrame, layout: Layout = DEFAULT_LAYOUT, at: dt.datetime | None = None) -> DataFrame:
     """Typed facts from the numeric cells: one per non-blank numeric month cell."""
-    created = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    created = load_time(at)
     return cells.where(F.col("kind") == "number").select(
         month_start(F.col("year").cast("int"), month_index(F.col("dados"), layout.months)).alias("year_month"),
         "uf",

@@ -33,6 +33,11 @@ cur AS (
 """
 
 
+def revised_volume(old: Column, new: Column, rel_tol: float = 1e-9) -> Column:
+    """Whether two volumes differ by more than the order of their additions can explain."""
+    return F.abs(new - old) > rel_tol * F.greatest(F.abs(old), F.abs(new))
+
+
 def latest_rows(history: DataFrame, keep_null_month: bool = True) -> DataFrame:
     """Per key, the distinct rows whose ``created_at`` is the key's greatest; nulls in the key
     compare equal.
@@ -389,7 +394,7 @@ def facts_release_diff(history: DataFrame) -> DataFrame:
         F.max_by("volume", F.when(F.col("_rn") == 1, 1)).alias("latest_volume"),
     )
     return pairs.where(
-        F.col("previous_at").isNotNull() & (F.col("previous_volume") != F.col("latest_volume"))
+        F.col("previous_at").isNotNull() & revised_volume(F.col("previous_volume"), F.col("latest_volume"))
     ).select(
         *FACT_KEY,
         "previous_at",
@@ -444,7 +449,7 @@ def series_revision_history(history: DataFrame) -> DataFrame:
     totals = load_totals(history)
     w = Window.partitionBy(*FACT_KEY).orderBy("created_at")
     prev = totals.select("*", F.lag("volume").over(w).alias("_prev"), F.lag("created_at").over(w).alias("_prev_at"))
-    revised = F.col("_prev_at").isNotNull() & (F.col("volume") != F.col("_prev"))
+    revised = F.col("_prev_at").isNotNull() & revised_volume(F.col("_prev"), F.col("volume"))
     return prev.groupBy(*SERIES, "created_at").agg(
         F.count(F.lit(1)).alias("months"),
         F.count_if(revised).alias("revised"),

@@ -1,14 +1,10 @@
 """Twelve-month volume forecasts per series from the current facts.
 
-Seasonal method with drift: a target month's forecast is the mean of the same calendar
-month over the last ``seasons`` years of the series, scaled by the series' growth (the
-last twelve months' volume over the twelve before, when both are complete and positive).
-A series with no earlier value for that calendar month gets its mean monthly volume over
-the last twelve months (``basis`` 0).
-
-Everything is joins and aggregations on the series key (null-safe), and each series
-contributes at most ``horizon x seasons`` lookups, so the work grows with the number of
-series, not with their length, and no series is gathered into a window.
+Seasonal method with growth: a target month's forecast is the mean of the same calendar month over
+the last ``seasons`` years, each carried forward by the series' yearly growth once per year of
+distance. Growth is the last twelve months' volume over that of the twelve before, when both are
+complete and positive, else 1. A series with no earlier value for that calendar month gets its mean
+monthly volume over the last twelve months (``basis`` 0).
 """
 
 from __future__ import annotations
@@ -19,54 +15,40 @@ from pyspark.sql import functions as F
 from crossfold.layout import SERIES
 from crossfold.operators.facts import month_ordinal, monthly_series
 
-_RIGHT = {c: f"_r_{c}" for c in SERIES}
 
+def forecast_monthly_volume(history: DataFrame, horizon: int = 12, seasons: int = 3) -> DataFrame:
+    """One aggregation per series: its months, of which there are twelve a year, are kept as a map."""
+    months = monthly_series(history).select(*SERIES, month_ordinal(F.col("year_month")).alias("_m"), "volume")
+    series = months.groupBy(*SERIES).agg(
+        F.max("_m").alias("_last"), F.map_from_entries(F.collect_list(F.struct("_m", "volume"))).alias("_volumes")
+    )
 
-def _join_series(left: DataFrame, right: DataFrame, how: str = "inner", extra: tuple[str, ...] = ()) -> DataFrame:
-    """Join on the series key, nulls equal, keeping the left key columns."""
-    renamed = {**_RIGHT, **{c: f"_r_{c}" for c in extra}}
-    r = right.withColumnsRenamed(renamed)
-    cond = [left[c].eqNullSafe(r[_RIGHT[c]]) for c in SERIES] + [left[c] == r[f"_r_{c}"] for c in extra]
-    return left.join(r, cond, how).drop(*renamed.values())
+    def year_before(years: int) -> F.Column:
+        """The volumes of twelve months that end ``years`` years before the last one."""
+        ends = F.col("_last") - 12 * years
+        return F.array_compact(F.transform(F.sequence(ends - 11, ends), lambda m: F.try_element_at("_volumes", m)))
 
+    def total(values: str) -> F.Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-def forecast_monthly_volume(history: DataFrame, horizon: int = 12, seasons: int = 3) -> DataFrame:
-    m = monthly_series(history).select(*SERIES, month_ordinal(F.col("year_month")).alias("_m"), "volume")
-    last = m.groupBy(*SERIES).agg(F.max("_m").alias("_last"))
-    withlast = _join_series(m, last)
-    recent = F.col("_m") > F.col("_last") - 12
-    before = (F.col("_m") <= F.col("_last") - 12) & (F.col("_m") > F.col("_last") - 24)
-    growth = withlast.groupBy(*SERIES).agg(
-        F.sum(F.when(recent, F.col("volume"))).alias("_recent"),
-        F.sum(F.when(before, F.col("volume"))).alias("_before"),
-        F.count_if(recent).alias("_nr"),
-        F.count_if(before).alias("_nb"),
-        F.avg(F.when(recent, F.col("volume"))).alias("_level"),
-        F.max("_last").alias("_last"),
-    )
-    factor = F.when(
-        (F.col("_nr") == 12) & (F.col("_nb") == 12) & (F.col("_before") > 0) & (F.col("_recent") > 0),
-        F.col("_recent") / F.col("_before"),
-    ).otherwise(F.lit(1.0))
-    targets = growth.select(
+    levels = series.withColumns({"_recent": year_before(0), "_before": year_before(1)})
+    complete = (F.size("_recent") == 12) & (F.size("_before") == 12) & (total("_recent") > 0) & (total("_before") > 0)
+    targets = levels.select(
         *SERIES,
-        factor.alias("growth"),
-        "_level",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
         "_last",
+        "_volumes",
+        F.when(complete, total("_recent") / total("_before")).otherwise(1.0).alias("growth"),
+        (total("_recent") / F.size("_recent")).alias("_level"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
     ).withColumn("_t", F.col("_last") + F.col("horizon"))
-    lookups = targets.select(*SERIES, "horizon", "_t", F.explode(F.sequence(F.lit(1), F.lit(seasons))).alias("_k"))
-    lookups = lookups.withColumn("_m", F.col("_t") - 12 * F.col("_k"))
-    seen = _join_series(lookups, m, "left", extra=("_m",))
-    seasonal = seen.groupBy(*SERIES, "horizon", "_t").agg(
-        F.avg("volume").alias("_seasonal"), F.count("volume").alias("basis")
+    carried = F.array(
+        *[F.try_element_at("_volumes", F.col("_t") - 12 * k) * F.pow("growth", F.lit(k)) for k in range(1, seasons + 1)]
     )
-    out = _join_series(targets.drop("_last"), seasonal, extra=("horizon", "_t"))
-    return out.select(
+    return targets.withColumn("_seen", F.array_compact(carried)).select(
         *SERIES,
         F.make_date((F.col("_t") / 12).cast("int"), (F.col("_t") % 12 + 1).cast("int"), F.lit(1)).alias("year_month"),
         F.col("horizon").cast("int"),
-        F.coalesce(F.col("_seasonal") * F.col("growth"), F.col("_level")).alias("forecast"),
-        F.col("basis").cast("int"),
+        F.when(F.size("_seen") > 0, total("_seen") / F.size("_seen")).otherwise(F.col("_level")).alias("forecast"),
+        F.size("_seen").alias("basis"),
         "growth",
     )

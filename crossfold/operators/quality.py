@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.functions import is_number, to_number
+from crossfold.functions import is_number, month_index, month_start, to_number
 from crossfold.functions.unicode import nfc, strip_accents
 from crossfold.layout import BLOCK_KEY, DEFAULT_LAYOUT, Layout
 from crossfold.operators.blocks import (
@@ -14,6 +14,7 @@ from crossfold.operators.blocks import (
     NUMBER_SQL,
     annotate_blocks,
     block_attributes,
+    is_header_row,
     is_month_row,
     label,
     reject_reason,
@@ -174,3 +175,42 @@ f AS (SELECT uf, upper(regexp_replace(trim(nfc_normalize(uf)), ' +', ' ', 'g'))
 SELECT fold, list_sort(list_distinct(list(uf))) AS variants, count(*) AS blocks
 FROM f GROUP BY fold HAVING count(DISTINCT uf) >= 2
 """
+
+
+def conflicting_source_volumes(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Per product, unit, place and month with at least two different volumes: the sheets and
+    blocks that state one, how many volumes there are, and the smallest and greatest."""
+    cells = classify_block_cells(grid, layout).where(F.col("kind") == "number")
+    month = month_start(F.col("year").cast("int"), month_index(F.col("dados"), layout.months))
+    values = cells.select("product", "unit", "uf", month.alias("year_month"), "sheet_id", "anchor_idx", F.col("value").cast("double").alias("v"))
+    return (
+        values.groupBy("product", "unit", "uf", "year_month")
+        .agg(
+            F.count_distinct("sheet_id").alias("sheets"),
+            F.count_distinct("sheet_id", "anchor_idx").alias("blocks"),
+            F.count_distinct("v").alias("volumes"),
+            F.min("v").alias("lowest"),
+            F.max("v").alias("highest"),
+        )
+        .where("volumes > 1")
+    )
+
+
+def uncovered_crosstabs(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Header rows that belong to no searched block, with the text of the title row four above
+    and the number of values in the month rows of the thirteen rows below."""
+    covered = block_attributes(slice_blocks(grid, layout=layout), layout).select("sheet_id", F.col("header_row").alias("row_idx"))
+    headers = (
+        grid.where(is_header_row(layout)).dropDuplicates(["sheet_id", "row_idx"]).join(covered, ["sheet_id", "row_idx"], "left_anti")
+    )
+    allowed = F.array(*[F.lit(y) for y in layout.years])
+    years = F.filter(F.transform("cells", lambda c, i: F.when(F.array_contains(allowed, c), i)), lambda i: i.isNotNull())
+    near = F.concat(F.array(F.lit(-4), F.lit(0)), F.sequence(F.lit(1), F.lit(13)))
+    wanted = headers.select("sheet_id", F.col("row_idx").alias("_header"), years.alias("_years"), F.explode(near).alias("_step"))
+    wanted = wanted.withColumn("row_idx", F.col("_header") + F.col("_step"))
+    rows = wanted.join(grid, ["sheet_id", "row_idx"]).dropDuplicates(["sheet_id", "_header", "row_idx"])
+    filled = F.size(F.filter("_years", lambda i: F.coalesce(F.get("cells", i), F.lit("")) != ""))
+    return rows.groupBy("sheet_id", F.col("_header").alias("row_idx")).agg(
+        F.coalesce(F.max(F.when(F.col("_step") == -4, label(layout))), F.lit("")).alias("title"),
+        F.coalesce(F.sum(F.when((F.col("_step") > 0) & is_month_row(layout), filled)), F.lit(0)).cast("bigint").alias("values"),
+    )

@@ -65,11 +65,11 @@ def attach_block_attributes(rows: DataFrame, attrs: DataFrame) -> DataFrame:
 def wide_to_facts(wide: DataFrame, layout: Layout = DEFAULT_LAYOUT, at=None) -> DataFrame:
     """Facts from a wide table with ``Dados``/``dados``, ``product, unit, uf`` and ``cl_<year>``
     columns, in one unpivot (every year column read in the same scan)."""
-    from crossfold.functions import month_index, month_start, year_from_name
+    from crossfold.functions import load_time, month_index, month_start, year_from_name
 
     month_col = "Dados" if "Dados" in wide.columns else "dados"
     values = [c for c in wide.columns if c.startswith(layout.prefix)]
-    created = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    created = load_time(at)
     if not values:
         return wide.sparkSession.createDataFrame([], "year_month date, uf string, product string, unit string, volume double").withColumn("created_at", created)
     long = wide.select(month_col, "product", "unit", "uf", *[F.col(v).cast("double").alias(v) for v in values]).unpivot(

@@ -17,6 +17,7 @@ from crossfold.operators import blocks as bx
 from crossfold.operators import facts as fx
 from crossfold.operators import grid as gx
 from crossfold.operators import groups as grp
+from crossfold.operators import loads as lx
 from crossfold.operators import quality as qx
 from crossfold.operators.cells import wide_rows
 from crossfold.plans import extraction as ex
@@ -30,6 +31,7 @@ from crossfold.sources import parquet as pq
 from crossfold.sources.serving import publish_facts as publish_to_table
 from crossfold.sources.serving import replace_table_rows
 from crossfold.sources.tables import read_table
+from crossfold.streaming.incremental_compile import read_compiled, run_incremental_compile
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,6 +287,41 @@ def approx_frequent_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ax.approx_frequent_labels(_grid(spark, tables_dir))
 
 
+def conflicting_source_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months for which sheets or blocks state different volumes."""
+    return qx.conflicting_source_volumes(_grid(spark, tables_dir))
+
+
+def uncovered_crosstabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-tabs that no searched product picks up, with the values left behind."""
+    return qx.uncovered_crosstabs(_grid(spark, tables_dir))
+
+
+# ---- loads over time ----------------------------------------------------------------
+
+
+def load_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months that each load was expected to publish and did not."""
+    return lx.load_completeness(_history(spark, tables_dir))
+
+
+def facts_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published volumes with the periods in which they held."""
+    return lx.facts_validity_history(_history(spark, tables_dir))
+
+
+def unit_normalized_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current volumes in cubic metres, whatever unit they were recorded in."""
+    return lx.unit_normalized_volume(_history(spark, tables_dir), read_table(spark, tables_dir, "unit_factors"))
+
+
+def compile_late_and_revised_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of the newest copy of every delivered block file, compiled as copies arrive."""
+    out = run_folder(spark, "compile_late_and_revised_files")
+    run_incremental_compile(read_table(spark, tables_dir, "block_deliveries"), out, files_per_batch=2000)
+    return read_compiled(spark, out, "path")
+
+
 # ---- landed files -------------------------------------------------------------------
 
 RELEASE_AT = dt.datetime(2027, 1, 1)
@@ -373,15 +410,17 @@ def extraction_route_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact history stored partitioned by product and place, read back."""
     path = f"{run_folder(spark, 'write_partitioned_parquet')}/facts"
-    pq.write_partitioned_parquet(_history(spark, tables_dir), path)
-    return pq.scan_partitioned_parquet(spark, path)
+    history = _history(spark, tables_dir)
+    pq.write_partitioned_parquet(history, path)
+    return pq.scan_partitioned_parquet(spark, path, schema=history.schema)
 
 
 def scan_partitioned_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One product and place read back from the stored dataset, pruning partitions."""
     path = f"{run_folder(spark, 'scan_partitioned_parquet')}/facts"
-    pq.write_partitioned_parquet(_history(spark, tables_dir), path)
-    return pq.scan_partitioned_parquet(spark, path, product="GLP TOTAL", uf="SÃO PAULO")
+    history = _history(spark, tables_dir)
+    pq.write_partitioned_parquet(history, path)
+    return pq.scan_partitioned_parquet(spark, path, product="GLP TOTAL", uf="SÃO PAULO", schema=history.schema)
 
 
 def publish_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def compare_fact_routes(a: DataFrame, b: DataFrame, rel_tol: float = 1e-9) -> Da
     together and no join is needed."""
     both = _grouped(a, "a").unionByName(_grouped(b, "b"))
     g = both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("a_rows", "b_rows", "a_volume", "b_volume")])
-    scale = F.greatest(F.abs("a_volume"), F.abs("b_volume"), F.lit(1.0))
+    scale = F.greatest(F.abs("a_volume"), F.abs("b_volume"))
     differs = (F.col("a_rows") != F.col("b_rows")) | (F.abs(F.col("a_volume") - F.col("b_volume")) > rel_tol * scale)
     return g.where(differs)
 
@@ -154,11 +154,12 @@ def release_preview_diff(published: DataFrame, release: DataFrame, rel_tol: floa
     """What merging ``release`` would change, per key of the release: ``new`` (no current
     fact), ``revised`` (a different volume) or ``unchanged``, with both volumes. Both sides
     are summed per key and stacked, so one aggregation pairs them and nulls in the key match."""
-    from crossfold.operators.facts import monthly_series
+    from crossfold.operators.facts import latest_rows
 
     none = F.lit(None).cast("double")
-    cur = monthly_series(published).select(*FACT_KEY, F.col("volume").alias("current_volume"))
-    rel = release.groupBy(*FACT_KEY).agg(F.sum("volume").alias("release_volume"))
+    # Merged rows share a load time, so repeated ones will count once among the current facts.
+    cur = latest_rows(published).groupBy(*FACT_KEY).agg(F.sum("volume").alias("current_volume"))
+    rel = release.groupBy(*FACT_KEY).agg(F.sum_distinct("volume").alias("release_volume"))
     both = cur.select(*FACT_KEY, "current_volume", none.alias("release_volume")).unionByName(
         rel.select(*FACT_KEY, none.alias("current_volume"), "release_volume")
     )

@@ -33,7 +33,7 @@ def stage_raw_files(listing: DataFrame, dst: str) -> DataFrame:
     """Write the newest copy of every path as the raw landing table at ``dst``, replacing the
     previous table, and read it back. Empty and undecodable files are kept here."""
     newest_copies(listing).write.mode("overwrite").parquet(dst)
-    return listing.sparkSession.read.parquet(dst)
+    return listing.sparkSession.read.schema(listing.schema).parquet(dst)
 
 
 def line_count(content) -> F.Column:

@@ -1,75 +1,19 @@
 """Keep the current facts while loads arrive as a stream, in any order.
 
-State per key ``(product, uf, unit, year_month)``: the latest ``created_at`` seen and the
-distinct volumes loaded at that time. An older row is ignored, an equal one joins the set,
-a newer one replaces it. Each change emits the key's full current rows, appended to a
-Parquet sink; the current facts are the rows of each key's latest load in the sink. State
-lives in the checkpoint, so a restart resumes without losing or repeating loads.
+The stream keeps the distinct volumes of each key and load in its checkpoint. Whatever a
+micro-batch changes is written to the batch's own folder, which a restart overwrites, so nothing is
+repeated. The current facts are the rows of each key's latest load there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crossfold.layout import FACT_COLUMNS, FACT_KEY
+from crossfold.layout import FACT_COLUMNS, FACT_KEY, NO_FILE_TOO_OLD
 from crossfold.operators.facts import latest_rows
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("latest_us", T.LongType()),
-        T.StructField("volumes", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64")
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, volumes = (state.get[0], list(state.get[1])) if state.exists else (None, [])
-    before = (latest, sorted(volumes))
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        us = _micros(pdf["created_at"])
-        top = int(us.max())
-        if latest is None or top > latest:
-            latest, volumes = top, []
-        if top == latest:
-            volumes.extend(pdf.loc[us == latest, "volume"].tolist())
-    volumes = sorted(set(volumes))
-    if (latest, volumes) == before:
-        return
-    state.update((latest, volumes))
-    product, uf, unit, year_month = key
-    at = pd.Timestamp(latest, unit="us")
-    yield pd.DataFrame(
-        {
-            "year_month": [year_month] * len(volumes),
-            "uf": [uf] * len(volumes),
-            "product": [product] * len(volumes),
-            "unit": [unit] * len(volumes),
-            "volume": volumes,
-            "created_at": [at] * len(volumes),
-        }
-    )
-
-
-def current_facts_stream(loads: DataFrame) -> DataFrame:
-    """The stateful update over a streaming DataFrame of fact rows."""
-    out_schema = loads.select(*FACT_COLUMNS).schema
-    return (
-        loads.select(*FACT_COLUMNS)
-        .groupBy(*FACT_KEY)
-        .applyInPandasWithState(_update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-
 
 def run_current_facts(
     spark: SparkSession,
@@ -86,15 +30,20 @@ def run_current_facts(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NO_FILE_TOO_OLD)
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    updates = current_facts_stream(reader.parquet(source))
+    volumes = reader.parquet(source).groupBy(*FACT_KEY, "created_at").agg(F.collect_set("volume").alias("volume"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("volume", F.explode("volume")).select(*FACT_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
     query = (
-        updates.writeStream.format("parquet")
-        .option("path", sink)
+        volumes.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )

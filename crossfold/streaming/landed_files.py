@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfold.functions import month_index, month_start
-from crossfold.layout import DEFAULT_LAYOUT, FACT_COLUMNS, RAW_SCHEMA, Layout
+from crossfold.layout import DEFAULT_LAYOUT, FACT_COLUMNS, NO_FILE_TOO_OLD, RAW_SCHEMA, Layout
 from crossfold.operators.cells import classify_block_cells
 from crossfold.sources.landing import decode_sheet_exports, file_status
 
@@ -80,6 +80,7 @@ def run_landed_files_to_facts(
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NO_FILE_TOO_OLD)
         .parquet(source)
     )
     query = (

@@ -23,3 +23,9 @@ def test_seasonal_series_is_forecast_exactly(spark):
     bahia = [r for r in got if r.uf == "BAHIA"]
     assert len(bahia) == 12 and {r.forecast for r in bahia} == {10.0}
     assert all(r.growth == 1.0 for r in got)
+
+
+def test_growing_series_stays_on_trend(spark):
+    rows = [(dt.date(2016 + y, m, 1), "PARÁ", "GLP TOTAL", "t", 100 * 1.1**y, AT) for y in range(4) for m in range(1, 13)]
+    got = forecast_monthly_volume(spark.createDataFrame(rows, FACT_SCHEMA)).collect()
+    assert len(got) == 12 and all(abs(r.forecast - 100 * 1.1**4) < 1e-6 for r in got)

@@ -3,12 +3,11 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import types as T
 
 from crossfold.layout import FACT_SCHEMA, RAW_SCHEMA
 from crossfold.operators.facts import latest_facts_snapshot
-from crossfold.plans.compile import compile_facts
-from crossfold.sources.landing import read_file_listing
 from crossfold.streaming import current_facts as cf
 from crossfold.streaming import incremental_compile as ic
 from crossfold.streaming import landed_files as lf
@@ -81,32 +80,39 @@ def test_landed_stream_keeps_only_the_newest_copy(spark, scratch):
     assert [r.path for r in spark.read.parquet(quarantine).collect()] == ["b.csv"]
 
 
-def test_incremental_compile_resumes_after_a_stop(spark, scratch):
-    root = f"{scratch}/blocks"
-    os.makedirs(root)
-    for i in range(7):
-        p = os.path.join(root, f"{i}_tables.csv")
-        with open(p, "w") as fh:
-            fh.write(f"Dados,cl_2020,product,unit,uf\nJANEIRO,{i},GLP TOTAL,t,PARÁ\n")
-        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
+def _block_file(path, day, volume, arrived=None):
+    # a made-up block file; without a volume it is empty
+    text = f"Dados,cl_2020,product,unit,uf\nJANEIRO,{volume},GLP TOTAL,t,PARÁ\n".encode() if volume else b""
+    return (path, dt.datetime(2024, 1, 1) + dt.timedelta(days=day), len(text), text, _t(arrived or 1))
+
+
+def test_incremental_compile_takes_late_and_revised_files_after_a_stop(spark, scratch):
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType())])
+    first = [_block_file(f"{i}.csv", 60 + i, f"{i + 1}.0") for i in range(5)]
 
     def stop(batch_id):
         if batch_id == 1:
             raise RuntimeError("stop")
 
-    try:
-        ic.run_incremental_compile(spark, root, out, ck, files_per_batch=2, before_commit=stop)
-    except Exception:
-        pass
-    assert ic.read_commits(spark, out).count() == 2  # batch 0 only
-    ic.run_incremental_compile(spark, root, out, ck, files_per_batch=2)
-    ic.run_incremental_compile(spark, root, out, ck, files_per_batch=2)
-    got = sorted(r.volume for r in ic.read_compiled(spark, out).collect())
-    want = sorted(r.volume for r in compile_facts(read_file_listing(spark, root)).collect())
-    assert got == want == [float(i) for i in range(7)]
-    commits = ic.read_commits(spark, out)
-    assert commits.count() == 7 and commits.select("path").distinct().count() == 7
-    order = [r.path.rsplit("/", 1)[-1] for r in commits.orderBy("batch_id", "modificationTime").collect()]
-    assert order == [f"{i}_tables.csv" for i in range(7)]
-    assert commits.groupBy("batch_id").agg(F.count_distinct("committed_at").alias("n")).where("n > 1").count() == 0
+    with pytest.raises(RuntimeError):
+        ic.run_incremental_compile(spark.createDataFrame(first, schema), scratch, 2, before_commit=stop)
+    assert ic.read_commits(spark, scratch).count() == 2
+    later = [
+        _block_file("late.csv", 0, "9.0", 2),  # two months older than the others
+        _block_file("0.csv", 70, "20.0", 2),  # revised
+        _block_file("1.csv", 1, "30.0", 2),  # an older copy that arrives late
+        _block_file("2.csv", 70, "", 2),  # emptied
+    ]
+    files = spark.createDataFrame(first + later, schema)
+    assert ic.run_incremental_compile(files, scratch, 2) == 4
+    assert ic.run_incremental_compile(files, scratch, 2) == 0
+    got = {r.path: r.volume for r in ic.read_compiled(spark, scratch, "path").collect()}
+    assert got == {"0.csv": 20.0, "1.csv": 2.0, "3.csv": 4.0, "4.csv": 5.0, "late.csv": 9.0}
+
+
+def test_streams_take_files_older_than_a_week(spark, scratch):
+    key = (dt.date(2020, 1, 1), "PARÁ", "GLP TOTAL", "t")
+    for i, age in enumerate((0, 30)):
+        _arrive(spark, [(*key, float(i), _t(i + 1))], FACT_SCHEMA, f"{scratch}/in/{i}", 1_700_000_000 - age * 86400)
+        cf.run_current_facts(spark, f"{scratch}/in", FACT_SCHEMA, f"{scratch}/out", f"{scratch}/ck")
+    assert [r.volume for r in cf.read_current_facts(spark, f"{scratch}/out").collect()] == [1.0]
