@@ -105,9 +105,13 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 7)
 def fit(labelled: DataFrame, key: str = "doc_id", most: int = 6000) -> Network | None:
     """A network for the values of ``lang``, from at most ``most`` rows of ``labelled`` chosen by a
     hash of ``key``. Rows without text or label don't count; None if no row is left."""
+    usable = labelled.where("lang is not null and length(text) > 0")
+    # About twice as many rows as wanted are in this part of the hashes, so tasks send few others.
+    part = min(1.0, 2 * most / max(1, usable.count()))
+    order = F.xxhash64(F.lit("fit"), key)
     rows = (
-        labelled.where("lang is not null and length(text) > 0")
-        .select("lang", F.substring("text", 1, 8 * WINDOW).alias("text"), F.xxhash64(F.lit("fit"), key).alias("_order"), key)
+        usable.where(F.pmod(order, F.lit(1 << 20)) < int(part * (1 << 20)))
+        .select("lang", F.substring("text", 1, 8 * WINDOW).alias("text"), order.alias("_order"), key)
         .orderBy("_order", key)
         .limit(most)
         .collect()
