@@ -68,7 +68,8 @@ def _distinct(a: np.ndarray) -> float:
     return float(len(a)) if len(a) < SIZE else (SIZE - 1) / ((float(a[-1]) + 1) / 2.0**64)
 
 
-def _estimate(name: str, a: str, b: str) -> float:
+def estimate(name: str, a: str, b: str) -> float:
+    """The ``resemblance`` or ``containment`` of two fingerprints."""
     x, y = unpack_hashes(a), unpack_hashes(b)
     both, size = _common(x, y)
     if name == "resemblance":
@@ -81,7 +82,7 @@ def _estimate(name: str, a: str, b: str) -> float:
 def _pairwise(name: str, a: Column, b: Column) -> Column:
     @F.pandas_udf("double")
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_estimate(name, x or "", y or "") for x, y in zip(left, right)], dtype="float64")
+        return pd.Series([estimate(name, x or "", y or "") for x, y in zip(left, right)], dtype="float64")
 
     return compared(a, b)
 
