@@ -129,12 +129,13 @@ def _postings(light: int, common: np.ndarray, rank: np.ndarray):
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set with 32 bits per element, which tell the elements of two sets apart."""
     for batch in batches:
         ids = batch.column(0)
         for first, last, data, starts in blocks(batch.column(1)):
             sets = list(_sets(batch.column(1).slice(first, last - first)))
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, last - first), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                [ids.slice(first, last - first), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
                 ["id", "shingles"],
             )
 
@@ -174,7 +175,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        full = source.where(IdFilter(ids, "id").may_hold("id")).mapInArrow(_full_sets, "id bigint, shingles array<bigint>")
+        full = source.where(IdFilter(ids, "id").may_hold("id")).mapInArrow(_full_sets, "id bigint, shingles array<int>")
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         return both.where(LINK[0] * common >= LINK[1] * (F.size("x") + F.size("y") - common)).select("a", "b")
