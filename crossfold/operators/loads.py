@@ -22,10 +22,12 @@ def load_completeness(history: DataFrame) -> DataFrame:
     published = rows.groupBy(*SERIES, "created_at").agg(
         F.sort_array(F.collect_set(month_ordinal(F.col("year_month")))).alias("_months")
     )
-    loads = rows.select("created_at").distinct()
-    known = published.groupBy(*SERIES).agg(F.min("created_at").alias("_since"))
-    expected = known.join(loads, F.col("created_at") >= F.col("_since")).select(
-        *SERIES, "created_at", F.array().cast("array<int>").alias("_months")
+    loads = rows.select(F.collect_set("created_at")).scalar()
+    known = published.groupBy(*SERIES).agg(F.min("created_at").alias("_since")).withColumn("_loads", loads)
+    expected = known.select(
+        *SERIES,
+        F.explode(F.filter("_loads", lambda at: at >= F.col("_since"))).alias("created_at"),
+        F.array().cast("array<int>").alias("_months"),
     )
     both = published.unionByName(expected).groupBy(*SERIES, "created_at").agg(F.flatten(F.collect_list("_months")).alias("_months"))
     so_far = Window.partitionBy(*SERIES).orderBy("created_at").rowsBetween(Window.unboundedPreceding, 0)
