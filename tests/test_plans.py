@@ -48,6 +48,7 @@ def test_current_facts_never_gather_a_key(spark, data_dir, name):
 # A global total (one row per task combined in one place) and Unicode folds of distinct
 # labels are the only places where a single partition or Python appears.
 ALLOWED = {
+    "load_completeness": {"SinglePartition"},  # the list of load times, combined per task first
     "approx_frequent_labels": {"SinglePartition"},
     "month_label_audit": {"ArrowEvalPython"},
     "uf_name_variants": {"ArrowEvalPython"},
