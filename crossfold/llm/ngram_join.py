@@ -18,7 +18,7 @@ from crossfold.llm.words import blocks, mix, shingles, word_hashes
 LINK = (100, 75)
 #: Most shingles whose counts order the sets' elements; it bounds what is sent to every task.
 COMMON = 1 << 20
-_COUNTED = 1 << 22
+_COUNTED = 1 << 21
 _LARGEST_LIGHT = 64
 
 
@@ -45,11 +45,15 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "size", "one", "two"])
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique_counts(np.sort(np.concatenate(held)))
-        often = counts > 2
-        none = np.zeros(int(often.sum()), np.int64)
+        values = np.concatenate(held)
+        held.clear()
+        values.sort()  # in place: a task's memory stays near that of the values themselves
+        thirds = values[2:][values[2:] == values[:-2]]
+        often = thirds[np.append(True, thirds[1:] != thirds[:-1])] if len(thirds) else thirds
+        counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+        none = np.zeros(len(often), np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(none), pa.int64()), *(pa.array(c, pa.int64()) for c in (counts[often], values[often].view(np.int64), none))],
+            [pa.nulls(len(none), pa.int64()), *(pa.array(c, pa.int64()) for c in (counts, often.view(np.int64), none))],
             ["id", "size", "one", "two"],
         )
 
