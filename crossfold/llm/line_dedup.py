@@ -53,11 +53,17 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _different(values: np.ndarray) -> int:
+    """How many different values an array has."""
+    ordered = np.sort(values)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))
+
+
 def line_similarity(a: str, b: str) -> float:
     """The Jaccard similarity of two lines' runs of eight bytes."""
-    x, y = (np.unique(_shingles(np.frombuffer(t.encode(), np.uint8))) for t in (a, b))
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return both / (len(x) + len(y) - both)
+    x, y = (_shingles(np.frombuffer(t.encode(), np.uint8)) for t in (a, b))
+    either = _different(np.concatenate([x, y]))
+    return (_different(x) + _different(y) - either) / either
 
 
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
