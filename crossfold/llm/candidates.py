@@ -145,4 +145,4 @@ def alike_components(
     )
     if rest.isEmpty():
         return groups
-    return components(links.unionByName(stored(verify(rest), "far-links")))
+    return components(groups.toDF("a", "b").unionByName(verify(rest)))
