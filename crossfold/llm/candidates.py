@@ -133,8 +133,8 @@ def alike_components(
     lists = stored(_linked_lists(postings.select("key", "id", F.col("size").cast("bigint")), share), "lists")
     pairs = lists.where("key is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     # First each row with the one it shares most with: that joins most groups.
-    likely = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-    links = stored(verify(stored(likely, "likely-pairs")), "near-links")
+    likely = stored(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b")), "likely-pairs")
+    links = stored(verify(likely), "near-links")
     groups = components(links)
     long = lists.where("key is not null").select("key", F.col("a").alias("id"), F.col("b").alias("size")).distinct()
     rest = stored(

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +71,18 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([line_similarity(x, y) >= SIMILARITY for x, y in zip(a, b)], dtype="bool")
 
 
+def _packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts, which take less room in a shuffle."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pd.Series([None if t is None else pack(t.encode()) for t in texts], dtype="object")
+
+
 def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
-    def kept(text: str | None, places: np.ndarray | None) -> str | None:
+    """Compressed texts as plain ones, without the lines at the places ``gone``."""
+    unpack = zstandard.ZstdDecompressor().decompress
+
+    def kept(packed: bytes | None, places: np.ndarray | None) -> str | None:
+        text = None if packed is None else unpack(packed).decode()
         if text is None or places is None:
             return text
         drop = set(np.asarray(places).tolist())
@@ -106,9 +117,13 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     grouped = stored(
         places.join(groups, "id", "left").select("doc", "place", F.coalesce("component", "id").alias("line")), "line-groups"
     )
-    first = grouped.groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = stored(
+        grouped.groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1"),
+        "repeated-lines",
+    )
     gone = stored(
-        grouped.join(first, "line")
+        grouped.where(IdFilter(first, "line").may_hold("line"))
+        .join(first, "line")
         .where("doc != first.doc or place != first.place")
         .groupBy("doc")
         .agg(F.collect_list("place").alias("__gone")),
@@ -116,7 +131,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     )
     # Documents that lose nothing aren't shuffled.
     rows = documents.drop("removed_lines").withColumn("__maybe", IdFilter(gone, "doc").may_hold(key))
-    touched = rows.where("__maybe").join(gone.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
+    packed = rows.where("__maybe").withColumn(text, F.pandas_udf(_packed, "binary")(text))
+    touched = packed.join(gone.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
     return (
         touched.withColumn(text, F.pandas_udf(_without, "string")(text, "__gone"))
         .withColumn("removed_lines", F.coalesce(F.array_size("__gone"), F.lit(0)))
