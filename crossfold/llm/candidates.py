@@ -2,13 +2,14 @@
 
 A posting says that a row has a key; rows that share a key may be alike. Lists of a few rows are
 compared pair by pair. In a longer list every row is first compared with its neighbours and the
-list's first row. What is left are lists whose rows are still in different components. Exact joins
-compare all such rows with each other; others compare one row of each component, as above. So a list
-whose rows are all alike costs in proportion to its length either way."""
+list's first row. What is left are lists whose rows are still in different components: all such rows
+are compared with each other, as pairs or in tiles. So a list whose rows are all alike costs in
+proportion to its length."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from crossfold.llm.words import mix
 
 #: Longest list that is compared pair by pair.
 SHORT = 8
+#: Rows of a longer list that are compared with as many others at a time.
+TILE = 512
 LISTS_SCHEMA = "key bigint, a bigint, b bigint, shared bigint"
 
 
@@ -114,22 +117,42 @@ def _linked_lists(postings: DataFrame, share: float) -> DataFrame:
     return ordered.mapInArrow(_list_links(share), LISTS_SCHEMA)
 
 
-def _between_leaders(postings: DataFrame, groups: DataFrame, share: float) -> DataFrame:
-    """Pairs (a, b) of components that share a list, each by its first row there."""
-    named = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    leaders = named.groupBy("key", "component").agg(F.min(F.struct("id", "size")).alias("row"))
-    return _linked_lists(leaders.select("key", "row.*"), share).where("key is null").select("a", "b")
+def _tiles(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, component, key, main, rest, tile`` for the rows of lists with several components. The
+    largest component is in the tiles from 0 to ``main - 1``, and all others in ``rest`` more."""
+    named = postings.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    most = (
+        named.groupBy("key", "component").count().groupBy("key")
+        .agg(F.max_by("component", "count").alias("_most"), F.max("count").alias("_in"), F.sum("count").alias("_all"))
+        .where("_all > _in")
+        .select("key", "_most", F.ceil(F.col("_in") / TILE).alias("main"), F.ceil((F.col("_all") - F.col("_in")) / TILE).alias("rest"))
+    )
+    place = F.xxhash64("id", F.lit("tile"))
+    tile = F.when(F.col("component") == F.col("_most"), F.pmod(place, "main")).otherwise(F.col("main") + F.pmod(place, "rest"))
+    return named.join(most, "key").withColumn("tile", tile).drop("_most")
+
+
+def paired_tiles(tiles: DataFrame) -> DataFrame:
+    """The rows of ``tiles`` once for each tile that theirs meets, with ``low`` and ``high``, the numbers
+    of both. Tiles of a list's largest component meet only the others."""
+    first = F.when(F.col("tile") < F.col("main"), F.col("main")).otherwise(F.lit(0))
+    met = tiles.withColumn("_met", F.explode(F.sequence(first, F.col("main") + F.col("rest") - 1)))
+    return met.withColumns({"low": F.least("tile", "_met"), "high": F.greatest("tile", "_met")}).drop("_met", "main", "rest")
 
 
 def alike_components(
-    postings: DataFrame, verify: Callable[[DataFrame], DataFrame], share: float = 0.0, exact: bool = True
+    postings: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    share: float = 0.0,
+    compare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``id, component`` (the smallest id reachable) for the rows that have links.
 
     ``postings``: key, id, size. ``verify`` takes pairs (a, b) and returns those that are links.
-    With ``exact``, every pair that shares a key, and whose sizes allow it, is either verified or
-    already joined by verified links; this takes the square of the length of a list whose rows are
-    not alike. Without it, the cost stays in proportion. Repeated postings count once."""
+    Every pair that shares a key, and whose sizes allow it, is either verified or already joined by
+    verified links; this takes the square of the length of a list whose rows are not alike.
+    ``compare`` saves listing the pairs of such lists: it takes their rows in tiles, for
+    ``paired_tiles``, and returns links (a, b) that join what is alike. Repeated postings count once."""
     lists = stored(_linked_lists(postings.select("key", "id", F.col("size").cast("bigint")), share), "lists")
     pairs = lists.where("key is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     # First each row with the one it shares most with: that joins most groups.
@@ -137,12 +160,14 @@ def alike_components(
     links = stored(verify(likely), "near-links")
     groups = components(links)
     long = lists.where("key is not null").select("key", F.col("a").alias("id"), F.col("b").alias("size")).distinct()
-    rest = stored(
-        _apart(pairs.select("a", "b").join(likely, ["a", "b"], "left_anti"), groups)
-        .unionByName((_across if exact else _between_leaders)(long, groups, share))
-        .distinct(),
-        "other-pairs",
-    )
-    if rest.isEmpty():
+    rest = _apart(pairs.select("a", "b").join(likely, ["a", "b"], "left_anti"), groups)
+    if compare is None:
+        rest = rest.unionByName(_across(long, groups, share))
+    rest = stored(rest.distinct(), "other-pairs")
+    more = [] if rest.isEmpty() else [verify(rest)]
+    if compare is not None:
+        tiles = stored(_tiles(long, groups), "tiles")
+        more += [] if tiles.isEmpty() else [compare(tiles)]
+    if not more:
         return groups
-    return components(groups.toDF("a", "b").unionByName(verify(rest)))
+    return components(reduce(DataFrame.unionByName, more, groups.toDF("a", "b")))

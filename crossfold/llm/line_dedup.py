@@ -11,7 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.llm.candidates import alike_components
+from crossfold.llm.candidates import alike_components, paired_tiles
+from crossfold.llm.components import stars
 from crossfold.llm.tables import IdFilter, stored
 from crossfold.llm.words import mix
 
@@ -21,6 +22,8 @@ SHINGLE = 8
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.75
 SHORTEST = 20
+#: Different shingles that are compared at a time when many lines meet.
+_COLUMNS = 1024
 
 
 def _shingles(data: np.ndarray) -> np.ndarray:
@@ -71,6 +74,55 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([line_similarity(x, y) >= SIMILARITY for x, y in zip(a, b)], dtype="bool")
 
 
+def alike_lines(lines: list[bytes], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``lines`` of all pairs of ``left`` and ``right`` that are at least ``SIMILARITY`` alike."""
+    runs = [_shingles(np.frombuffer(x, np.uint8)) for x in lines]
+    values, column, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    cells = np.unique(np.repeat(np.arange(len(runs)), [len(x) for x in runs]) * len(values) + column)
+    row, column = np.divmod(cells, len(values))
+    sizes = np.bincount(row, minlength=len(runs))
+    # Shingles that occur once can't be common to two lines.
+    held = count[column] > 1
+    row, column = row[held], (np.cumsum(count > 1) - 1)[column[held]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [first, first + _COLUMNS])
+        has = np.zeros((len(runs), _COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        both += has[left] @ has[right].T
+    i, j = np.nonzero(both / (sizes[left][:, None] + sizes[right] - both) >= SIMILARITY)
+    return left[i], right[j]
+
+
+def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reads lines (key, low, high, tile, id, line) in the order of the first three, which name two tiles
+    that meet. Gives links (a, b) that join the lines that are alike."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        low, high, tile, ids = (rows.column(c).to_numpy() for c in ("low", "high", "tile", "id"))
+        i, j = alike_lines(
+            rows.column("line").cast(pa.large_binary()).to_pylist(), np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        )
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(ids[i], ids[j])], ["a", "b"])
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = pa.Table.from_batches([batch])
+        held = new if held is None else pa.concat_tables([held, new])
+        names = np.stack([held.column(c).to_numpy() for c in ("key", "low", "high")])
+        ends = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(0)) + 1
+        for a, b in zip([0, *ends[:-1]], ends):
+            yield links(held.slice(a, b - a))
+        if len(ends):
+            held = held.slice(ends[-1])
+    if held is not None:
+        yield links(held)
+
+
 def _packed(texts: pd.Series) -> pd.Series:
     """Compressed texts, which take less room in a shuffle."""
     pack = zstandard.ZstdCompressor(level=3).compress
@@ -96,8 +148,8 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     Lines end with a line feed. Lines of at least ``SHORTEST`` characters that are equal, or at
     least ``SIMILARITY`` alike, form groups, also through other lines; each group keeps the line
-    that comes first by ``key`` and place. Shorter lines stay. Candidates come from MinHash bands
-    and are compared in full. A null text stays null, and a document may be left with an empty
+    that comes first by ``key`` and place. Shorter lines stay. Candidates come from MinHash bands,
+    and all lines that share a band are compared in full or already in one group. A null text stays null, and a document may be left with an empty
     text. ``key`` must be a bigint without nulls; an earlier ``removed_lines`` is replaced."""
     lines = (
         documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
@@ -106,14 +158,22 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     )
     places = stored(lines.select("doc", "place", "id"), "lines")
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        held = lines.select("id", "line").where(IdFilter(ids, "id").may_hold("id"))
+        return held.groupBy("id").agg(F.first("line").alias("line"))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        texts = lines.select("id", "line").where(IdFilter(ids, "id").may_hold("id")).groupBy("id").agg(F.first("line").alias("line"))
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
         return both.where(F.pandas_udf(_alike, "boolean")("x", "y")).select("a", "b")
 
+    def compare(tiles: DataFrame) -> DataFrame:
+        names = ["key", "low", "high"]
+        met = paired_tiles(tiles.join(texts_of(tiles.select("id")), "id")).select(*names, "tile", "id", "line")
+        return met.repartition(*names).sortWithinPartitions(*names).mapInArrow(_tile_links, "a bigint, b bigint")
+
     postings = lines.select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint")
-    groups = alike_components(postings, verify, exact=False)
+    groups = alike_components(postings, verify, compare=compare)
     grouped = stored(
         places.join(groups, "id", "left").select("doc", "place", F.coalesce("component", "id").alias("line")), "line-groups"
     )

@@ -88,6 +88,21 @@ def test_repeated_lines_go_once(spark):
     assert rows == {0: (texts[0], 0), 1: ("short\nanother text of its own", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0), 5: ("", 2)}
 
 
+def test_near_copies_meet_among_many_lines_of_one_template(spark):
+    # made-up lines: a common template, a part that two lines share, and a word of their own
+    template, rng = " ".join(_words(70, 9)), np.random.default_rng(8)
+    lines = [f"{template} {' '.join(_words(1000 + i // 2, 6))} {rng.integers(10**4)}" for i in range(1400)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "id bigint, line string").coalesce(1)
+    lists = {}
+    for r in rows.mapInArrow(line_dedup._bands, "key bigint, id bigint, size bigint").collect():
+        lists.setdefault(r.key, set()).add(r.id)
+    assert max(map(len, lists.values())) > 500
+    near = [i for i in range(0, len(lines), 2) if line_dedup.line_similarity(lines[i], lines[i + 1]) >= 0.75
+            and any({i, i + 1} <= x for x in lists.values())]
+    removed = {r.doc_id for r in line_dedup.drop_repeated_lines(_documents(spark, lines)).where("removed_lines = 1").collect()}
+    assert len(near) > 600 and {i + 1 for i in near} <= removed
+
+
 def test_ids_equal_those_of_the_tokenizer():
     path = vocabulary_path()
     own, other = encoder(path), Tokenizer.from_file(path)
