@@ -47,11 +47,12 @@ class IdFilter:
     built from and drops most others, before rows are shuffled to an exact join.
 
     It takes ``2 ** bits / 8`` bytes (8 MB by default) whatever the number of values; when
-    they fill it up, it keeps more of the other rows, and the join after it stays exact."""
+    they fill it up, it keeps more of the other rows, and the join after it stays exact.
+    With ``hashed``, the values are hashes already, and arrays of them can be looked up."""
 
-    def __init__(self, ids: DataFrame, column: str, bits: int = 26):
+    def __init__(self, ids: DataFrame, column: str, bits: int = 26, hashed: bool = False):
         spark: SparkSession = ids.sparkSession
-        place = F.pmod(F.xxhash64(column), F.lit(1 << bits)) + 1
+        place = F.pmod(F.col(column) if hashed else F.xxhash64(column), F.lit(1 << bits)) + 1
         rows = (
             ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
@@ -64,6 +65,11 @@ class IdFilter:
         self._bits = bits
         self._table = spark.sparkContext.broadcast(table)
 
+    def hold(self, hashes: np.ndarray) -> np.ndarray:
+        """For each of ``hashes`` (unsigned), whether a filter of hashes may hold it."""
+        at = (hashes & np.uint64((1 << self._bits) - 1)).astype(np.int64)
+        return (self._table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
     def may_hold(self, column: str) -> Column:
         """True for every value the filter was built from."""
         table = self._table

@@ -80,6 +80,19 @@ def test_repeated_passages_are_found_and_others_left_alone(spark):
     assert (exact.first_word, exact.last_word, exact.other_first_word, exact.similarity) == (0, 59, 90, 1.0)
 
 
+def test_exact_passages_are_found_around_a_common_sentence(spark):
+    # made-up passages of 50 words, each in two documents, around 30 words that all of them have
+    common, texts = _words(80, 30), []
+    for copy in range(2):
+        for i in range(300):
+            own = _words(2000 + i, 20)
+            at = i % 21
+            texts.append(" ".join(_words(5000 + 2 * i + copy, 10) + own[:at] + common + own[at:] + _words(9000 + 2 * i + copy, 10)))
+    got = passages.repeated_passages(_documents(spark, texts)).collect()
+    exact = {(r.doc_id, r.other_doc_id) for r in got if r.first_word <= 10 and r.last_word >= 59}
+    assert {(300 + i, i) for i in range(300)} <= exact
+
+
 def test_repeated_lines_go_once(spark):
     notice = "This notice stands under every page of the made-up site, year 2001."
     texts = [f"first text of its own here\n{notice}\nshort", f"{notice}\nshort\nanother text of its own",
