@@ -6,13 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfold.llm.components import components
 from crossfold.llm.tables import stored
 
-PASSES = 12
+#: Passes are planned so that this share of close pairs meets, even if a third of all vectors
+#: have a cosine of 0.8 with each other.
+RECALL = 0.999
+LEAST_PASSES = 12
 WINDOW = 1024
 BITS = 48
 
@@ -54,34 +57,77 @@ def _alike(left: list, right: list, threshold: float) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate([empty, *(f[k] for f in found)]).astype(np.int64) for k in (0, 1))
 
 
-def _pass_links(units: DataFrame, number: int, threshold: float) -> DataFrame:
-    """Links found among neighbours in the order of one pass's random hashes."""
+def passes_for(count: int) -> int:
+    """How many passes bring ``RECALL`` of the close pairs among ``count`` vectors within a window.
 
-    @F.pandas_udf("bigint")
-    def place(vectors: pd.Series) -> pd.Series:
-        out = np.zeros(len(vectors), np.int64)
-        sizes = vectors.str.len().to_numpy()
-        for size in np.unique(sizes):
-            planes = np.random.default_rng([number, int(size)]).normal(size=(int(size), BITS))
-            rows = np.flatnonzero(sizes == size)
-            signs = np.stack(vectors.iloc[rows]) @ planes > 0
-            out[rows] = signs @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-        return pd.Series(out)
+    In such a third, a random plane leaves 88 % of close pairs and 72 % of others on one side, so a
+    pass that narrows it to a window keeps a close pair with this chance."""
+    chance = min(0.99, (3 * WINDOW / max(count, 1)) ** (np.log(0.88) / np.log(0.72)))
+    return max(LEAST_PASSES, int(np.ceil(np.log(1 - RECALL) / np.log(1 - chance))))
+
+
+def _centres(units: DataFrame) -> dict[int, np.ndarray]:
+    """The mean vector of each length."""
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, list] = {}
+        for frame in frames:
+            for size, rows in frame["unit"].groupby(frame["unit"].str.len()):
+                held = total.setdefault(size, [0, 0.0])
+                held[0] += len(rows)
+                held[1] = held[1] + np.stack(rows).sum(0)
+        yield pd.DataFrame(
+            [(size, at, x, n) for size, (n, whole) in total.items() for at, x in enumerate(whole)], columns=["size", "at", "x", "n"]
+        )
+
+    rows = units.select("unit").mapInPandas(sums, "size int, at int, x double, n bigint").groupBy("size", "at")
+    means = rows.agg((F.sum("x") / F.sum("n")).alias("x")).orderBy("size", "at").toPandas()
+    return {int(size): part["x"].to_numpy() for size, part in means.groupby("size")}
+
+
+def _window_links(units: DataFrame, threshold: float) -> DataFrame:
+    """Links found among neighbours in the orders of all passes' random hashes."""
+    passes, centres = passes_for(units.count()), _centres(units)
+
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for size, rows in frame.groupby(frame["unit"].str.len()):
+                vectors = np.stack(rows["unit"]) - centres[size]
+                for number in range(passes):
+                    planes = np.random.default_rng([number, int(size)]).normal(size=(int(size), BITS))
+                    place = (vectors @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+                    yield pd.DataFrame({"pass": number, "place": place, "id": rows["id"].to_numpy()})
+
+    keys = ["pass", "place", "id"]
+    ordered = units.select("id", "unit").mapInPandas(places, "pass int, place bigint, id bigint")
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys).select("id", F.monotonically_increasing_id().alias("at"))
+    ordered = stored(ordered, "vector-orders").withColumn("part", F.shiftright("at", 33))
+    # Numbers run on over the edges of partitions, so windows do too.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    number = F.col("start") + F.col("at").bitwiseAND((1 << 33) - 1)
+    blocks = ordered.join(F.broadcast(starts), "part").select("id", F.floor(number / WINDOW).alias("own"))
+    met = blocks.withColumn("block", F.explode(F.array("own", F.col("own") + 1))).join(units.select("id", "unit"), "id")
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        new = np.flatnonzero(rows["own"] == rows["block"])
+        ids, vectors = rows["id"].to_numpy(), list(rows["unit"])
+        i, j = _alike([vectors[x] for x in new], vectors, threshold)
+        least = _joined((new[i], j), ids)
+        return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
     def near(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = np.zeros(0, np.int64), []
+        rest = None
         for frame in frames:
-            for start in range(0, len(frame), WINDOW):
-                part = frame.iloc[start : start + WINDOW]
-                new, rows = part["id"].to_numpy(), list(part["unit"])
-                both, every = np.concatenate([ids, new]), vectors + rows
-                i, j = _alike(rows, every, threshold)
-                least = _joined((i + len(ids), j), both)
-                yield pd.DataFrame({"a": both, "b": least})[both != least]
-                ids, vectors = both[-WINDOW:], every[-WINDOW:]
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            runs = np.flatnonzero(frame["block"].diff().fillna(1).to_numpy())
+            for a, b in zip(runs[:-1], runs[1:]):
+                yield links(frame.iloc[a:b])
+            rest = frame.iloc[runs[-1] :] if len(runs) else None
+        if rest is not None:
+            yield links(rest)
 
-    ordered = units.withColumn("place", place("unit")).repartitionByRange("place", "id").sortWithinPartitions("place", "id")
-    return ordered.select("id", "unit").mapInPandas(near, "a bigint, b bigint")
+    return met.repartition("block").sortWithinPartitions("block").mapInPandas(near, "a bigint, b bigint")
 
 
 def _link_counts(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -130,8 +176,8 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     """``key, n_links, component_id, kept`` for every vector: how many others have a cosine of at
     least ``threshold`` with it, the smallest key reachable by such links, and whether it is that.
 
-    Each of ``PASSES`` passes sorts the vectors by the signs of random projections, one after the
-    other, and compares each with at least ``WINDOW`` neighbours before it. What the passes link
+    Each pass sorts the centred vectors by the signs of random projections, one after the other, and
+    compares each with at least ``WINDOW`` neighbours before it. Larger tables take more passes. What the passes link
     is joined into components, and links are counted within each component, so a vector's count
     doesn't depend on the passes once its component is found. Equal vectors are compared once.
 
@@ -148,11 +194,7 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     units = stored(valid.groupBy("unit").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
     own = named.join(units, "unit", "left").select("id", "first", F.coalesce("copies", F.lit(1)).alias("copies"))
     units = units.withColumnRenamed("first", "id")
-    links = None
-    for number in range(PASSES):
-        found = _pass_links(units, number, threshold)
-        links = found if links is None else links.unionByName(found)
-    joined = components(links)
+    joined = components(_window_links(units, threshold))
     roots = joined.select(F.col("component").alias("id"), "component").distinct()
     groups = stored(joined.unionByName(roots), "vector-groups")
     counts = _link_counts(units, groups, threshold)

@@ -55,3 +55,21 @@ def test_vectors_link_as_all_pairs_do(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(frame).collect()}
     want = {i: (int(near[i].sum()) - 1, int(least[i]), bool(least[i] == i)) for i in range(len(unit))}
     assert got == want | {1000 + i: (0, 1000 + i, True) for i in range(len(odd))}
+
+
+def test_close_vectors_meet_over_the_edges_of_partitions(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=64) + 0.37 * rng.normal(size=(400, 64))
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * 0.29])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    close = {400 + i for i in range(400) if unit[i] @ unit[400 + i] >= 0.9501}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for name, value in zip(before, ("60", "false")):
+            spark.conf.set(name, value)
+        got = {r.vec_id for r in link_vectors(frame).where("not kept").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(close) > 200 and close <= got
