@@ -390,7 +390,7 @@ def compile_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Block CSVs compiled into facts stored partitioned by product and place."""
     root = run_folder(spark, "compile_facts")
     return cp.compile_facts(
-        _block_files(spark, tables_dir), dst=f"{root}/compiled", quarantine=f"{root}/quarantine"
+        _block_files(spark, tables_dir), dst=f"{root}/compiled", quarantine=f"{root}/quarantine", damaged=f"{root}/damaged"
     )
 
 

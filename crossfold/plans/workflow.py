@@ -129,7 +129,7 @@ def landing_revision_diff(listing: DataFrame, layout: Layout = DEFAULT_LAYOUT, r
     )
     newer = paired.join(order.where(F.col("_prev").isNotNull()).select("path", "modificationTime"),
                         ["path", "modificationTime"])
-    scale = F.greatest(F.abs("old_volume"), F.abs("new_volume"), F.lit(1.0))
+    scale = F.greatest(F.abs("old_volume"), F.abs("new_volume"))
     change = (
         F.when(F.col("old_volume").isNull(), "added")
         .when(F.col("new_volume").isNull(), "removed")
@@ -164,7 +164,7 @@ def release_preview_diff(published: DataFrame, release: DataFrame, rel_tol: floa
         rel.select(*FACT_KEY, none.alias("current_volume"), "release_volume")
     )
     g = both.groupBy(*FACT_KEY).agg(F.max("current_volume").alias("current_volume"), F.max("release_volume").alias("release_volume"))
-    scale = F.greatest(F.abs("current_volume"), F.abs("release_volume"), F.lit(1.0))
+    scale = F.greatest(F.abs("current_volume"), F.abs("release_volume"))
     change = (
         F.when(F.col("current_volume").isNull(), "new")
         .when(F.abs(F.col("release_volume") - F.col("current_volume")) > rel_tol * scale, "revised")

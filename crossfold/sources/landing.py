@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfold.functions.csvtext import decode_text, is_utf8, split_fields, split_lines
+from crossfold.functions.csvtext import decode_text, ends_in_quotes, is_utf8, split_fields, split_lines
 
 
 def read_file_listing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -84,13 +84,19 @@ def decode_sheet_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """``path, modificationTime, length, status`` of files that give no rows, and of those with status
+    ``open_quote``, where a quoted field never closes and so holds the rest of the file."""
+    status = file_status(F.col("length"), F.col("content"))
+    open_quote = (status == "ok") & ends_in_quotes(decode_text(F.col("content")))
+    judged = files.select("path", "modificationTime", "length", F.when(open_quote, "open_quote").otherwise(status).alias("status"))
+    return judged.where("status != 'ok'")
+
+
 def scan_sheet_grid(listing: DataFrame, skipped: str | None = None) -> DataFrame:
     """Decode the newest copy of every landed sheet export into grid rows. With ``skipped``,
-    the newest copies that cannot be decoded are reported there with their status."""
+    the newest copies that cannot be decoded, or only in part, are reported there with their status."""
     newest = newest_copies(listing)
     if skipped is not None:
-        status = file_status(F.col("length"), F.col("content"))
-        newest.select("path", "modificationTime", "length", status.alias("status")).where(
-            F.col("status") != "ok"
-        ).write.mode("overwrite").parquet(skipped)
+        unreadable_files(newest).write.mode("overwrite").parquet(skipped)
     return decode_sheet_exports(newest)

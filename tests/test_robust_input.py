@@ -1,8 +1,11 @@
 """Inputs that hold nothing to extract, quoted CSV text and odd numbers."""
 
 import csv
+import datetime as dt
 import io
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crossfold.functions import is_number
@@ -12,6 +15,7 @@ from crossfold.operators.quality import conflicting_source_volumes, uncovered_cr
 from crossfold.plans.compile import compile_facts, write_block_csv
 from crossfold.plans.extraction import extract_crosstabs, sheets_to_facts
 from crossfold.plans.workflow import extraction_route_check
+from crossfold.sources.landing import scan_sheet_grid
 
 
 def test_no_block_and_no_file_give_empty_tables(spark, scratch):
@@ -21,12 +25,43 @@ def test_no_block_and_no_file_give_empty_tables(spark, scratch):
     assert compile_facts(spark.createDataFrame([], RAW_SCHEMA), dst=f"{scratch}/c").count() == 0
 
 
+def _fields(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    lines = rows.select("i", F.posexplode(split_lines(F.col("t"))).alias("n", "l"))
+    found = [[] for _ in texts]
+    for r in lines.select("i", "n", split_fields(F.col("l")).alias("f")).orderBy("i", "n").collect():
+        found[r.i].append(r.f)
+    return found
+
+
 def test_quoted_text_reads_like_the_csv_module(spark):
-    rows = [["a", "b, c", 'say "x"', ""], ["line\nbreak", "2"], ["f,"] * 10000]
+    rows = [["a", "b, c", 'say "x"', ""], ["line\nbreak", "2"], ["f,"] * 10000, ['"' * 20000, "\n" * 20000]]
     out = io.StringIO()
     csv.writer(out).writerows(rows)
-    lines = spark.createDataFrame([(out.getvalue(),)], "t string").select(F.explode(split_lines(F.col("t"))).alias("l"))
-    assert [r[0] for r in lines.select(split_fields(F.col("l"))).collect()] == rows
+    assert _fields(spark, [out.getvalue()]) == [rows]
+
+
+# made-up texts with stray, doubled and unclosed quotes, line breaks and NULs
+pieces = st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", " ", "\0", 'x"', '5" pipe', '"q,\r\n"']), max_size=24)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(pieces.map("".join), min_size=100, max_size=200))
+def test_damaged_quotes_read_like_the_csv_module(spark, texts):
+    expected = [[r or [""] for r in csv.reader(io.StringIO(t, newline=""))] for t in texts]
+    assert _fields(spark, texts) == expected
+
+
+def test_a_quote_that_never_closes_is_reported(spark, scratch):
+    texts = ['skip\nx,5" pipe,1\ny,2', 'skip\nx,"5 pipe,1\ny,2', 'skip\n"a""b",1\n', 'skip\n"a""\n']
+    rows = [(str(i), dt.datetime(2020, 1, 1), len(t), t.encode()) for i, t in enumerate(texts)]
+    grid = scan_sheet_grid(spark.createDataFrame(rows, RAW_SCHEMA), skipped=scratch)
+    assert {(r.sheet_id, r.row_idx): r.cells for r in grid.collect()} == {
+        ("0", 0): ["x", '5" pipe', "1"], ("0", 1): ["y", "2"], ("1", 0): ["x", "5 pipe,1\ny,2"],
+        ("2", 0): ['a"b', "1"], ("3", 0): ['a"\n'],
+    }
+    reported = spark.read.parquet(scratch).collect()
+    assert {(r.path, r.status) for r in reported} == {("1", "open_quote"), ("3", "open_quote")}
 
 
 def test_numbers_end_where_the_text_ends(spark):

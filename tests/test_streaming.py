@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfold.layout import FACT_SCHEMA, RAW_SCHEMA
@@ -110,6 +111,26 @@ def test_incremental_compile_takes_late_and_revised_files_after_a_stop(spark, sc
     assert got == {"0.csv": 20.0, "1.csv": 2.0, "3.csv": 4.0, "4.csv": 5.0, "late.csv": 9.0}
 
 
+def test_contents_are_read_once_however_many_batches(spark, scratch):
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType())])
+    rows = [_block_file(f"{i % 90}.csv", i // 90, f"{i + 1}.0", 1 + i % 7) for i in range(100)]
+    results = []
+    for batches in (2, 20):
+        reads = spark.sparkContext.accumulator(0)
+
+        def read(content, reads=reads):
+            reads.add(1)
+            return content
+
+        files = spark.createDataFrame(rows, schema).withColumn("content", F.udf(read, "binary")("content"))
+        assert ic.run_incremental_compile(files, f"{scratch}/{batches}", 100 // batches) == batches
+        assert reads.value == 100
+        results.append(sorted((r.path, r.volume) for r in ic.read_compiled(spark, f"{scratch}/{batches}", "path").collect()))
+        sizes = ic.read_commits(spark, f"{scratch}/{batches}").groupBy("batch_id").count().collect()
+        assert {r["count"] for r in sizes} == {100 // batches}
+    assert results[0] == results[1] == sorted((f"{i % 90}.csv", i + 1.0) for i in range(10, 100))
+
+
 def test_streams_take_files_older_than_a_week(spark, scratch):
     key = (dt.date(2020, 1, 1), "PARÁ", "GLP TOTAL", "t")
     for i, age in enumerate((0, 30)):
