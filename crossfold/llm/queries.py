@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfold.llm import embedding_dedup, language_id, line_dedup, mixing, ngram_join, packing, passages, sharding
+from crossfold.llm import alignment, bpe, embedding_dedup, language_id, line_dedup, mixing, ngram_join, packing, passages, sharding
 from crossfold.sources.tables import read_table
 
 SHARDS = 16
@@ -63,3 +63,19 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, tables, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual those pairs are."""
+    return alignment.align_texts(read_table(spark, tables, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = bpe.encode_and_decode(read_table(spark, tables, "documents"), entries=True)
+    return coded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -30,6 +30,12 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in vocabularies of this kind."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+
 class Encoder:
     """Encodes texts as the vocabulary file's own tokenizer does without special tokens added;
     a special token's string within a text gives its id."""
@@ -38,10 +44,7 @@ class Encoder:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {x["content"]: x["id"] for x in content["added_tokens"]}
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        letters = {chr(b): b for b in plain} | {
-            chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)
-        }
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
         self.coding = tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
         self.special = set(special)
