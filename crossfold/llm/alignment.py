@@ -24,7 +24,7 @@ from crossfold.llm.tokens import VOCABULARY, byte_letters
 
 PIECES = "piece_bpe_32k.model"
 #: Texts in one row of the intermediate table, and stretches in one call of a tokenizer, in bytes.
-_BLOCK, _CALL = 1 << 23, 1 << 17
+_BLOCK, _CALL = 6 << 20, 1 << 17
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -102,7 +102,7 @@ class Aligner:
                 parts.append((start, end, found))
         parts.sort(key=lambda p: p[0])
         counts, good = np.zeros((4, len(joins)), np.int64), np.zeros(len(joins), bool)
-        groups, links = [], [np.zeros((3, 0), np.int64)]
+        groups, links = [], [np.zeros((3, 0), np.int32)]
         for start, end, found in parts:
             good[start:end] = found is not None
             if found is None:
@@ -128,9 +128,11 @@ class Aligner:
         begin[0] = 0
         b_end = byte_ends(begin, end, self.b_sizes[b])
         # Between two neighbouring ends of either kind lies the overlap of one pair of tokens.
-        ends = np.union1d(a_end, b_end)
+        ends = np.sort(np.concatenate([a_end, b_end]))
+        ends = ends[np.diff(ends, prepend=0) > 0]
         both = np.intersect1d(a_end, b_end, assume_unique=True)
-        links = np.stack([a[np.searchsorted(a_end, ends)], b[np.searchsorted(b_end, ends)], np.searchsorted(at, ends) - 1 + first])
+        stretch = np.searchsorted(at, ends) - 1 + first
+        links = np.stack([a[np.searchsorted(a_end, ends)], b[np.searchsorted(b_end, ends)], stretch]).astype(np.int32)
         counts = np.stack([np.diff(np.searchsorted(x, at, "right")) for x in (a_end, b_end, both, ends)])
         return counts, self._groups(a, b, a_end, b_end, both, at), links
 
@@ -185,7 +187,7 @@ def _blocks(paths: tuple[str, str]):
                 found = both.align(block.different)
                 valid = filled[block.rows] & (sums(~found.good[block.which], block.at) == 0)
                 times = np.bincount(block.which[np.repeat(valid, np.diff(block.at))], minlength=len(found.good))
-                pair, slot = np.unique(found.a << 32 | found.b, return_inverse=True)
+                pair, slot = np.unique(found.a.astype(np.int64) << 32 | found.b, return_inverse=True)
                 n = np.bincount(slot, times[found.stretch], len(pair)).astype(np.int64)
                 text, ends = contents(pa.concat_arrays(found.groups).take(pa.array(block.which)))
                 groups = text.tobytes()

@@ -58,11 +58,7 @@ def format_chats(conversations: DataFrame, learned: str = "assistant", folder: s
         for batch in batches:
             chats, _, roles, texts = (c.to_pylist() for c in batch.columns)
             segments = [escape(x or "") for pair in zip(roles, texts) for x in pair]
-            encoded = [
-                ids[at[i] : at[i + 1]]
-                for _, _, ids, at in coding.encode_all(pa.array(segments, pa.string()))
-                for i in range(len(at) - 1)
-            ]
+            encoded = list(coding.encode_all(pa.array(segments, pa.string())))
             rows = []
             for i, chat in enumerate(chats):
                 if chat != last:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossfold.llm.tables import stored
 from crossfold.llm.words import blocks
 
 WIDTHS = (2, 3, 4)
@@ -102,21 +103,34 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, seed: int = 7)
     return net
 
 
+def excerpts(text: Column, key: str, count: int = 8) -> Column:
+    """A text of up to ``count`` windows as it is; of a longer one, ``count`` windows at places spread by a hash
+    over the whole text, one per line."""
+    places = (F.pmod(F.xxhash64(F.lit(i), key), F.length(text) - WINDOW + 1).cast("int") + 1 for i in range(count))
+    cut = F.concat_ws("\n", *(F.substring(text, at, F.lit(WINDOW)) for at in places))
+    return F.when(F.length(text) > count * WINDOW, cut).otherwise(text)
+
+
 def fit(labelled: DataFrame, key: str = "doc_id", most: int = 6000) -> Network | None:
-    """A network for the values of ``lang``, from at most ``most`` rows of ``labelled`` chosen by a
-    hash of ``key``. Rows without text or label don't count; None if no row is left."""
-    usable = labelled.where("lang is not null and length(text) > 0")
-    # About twice as many rows as wanted are in this part of the hashes, so tasks send few others.
-    part = min(1.0, 2 * most / max(1, usable.count()))
-    order = F.xxhash64(F.lit("fit"), key)
-    rows = (
-        usable.where(F.pmod(order, F.lit(1 << 20)) < int(part * (1 << 20)))
-        .select("lang", F.substring("text", 1, 8 * WINDOW).alias("text"), order.alias("_order"), key)
-        .orderBy("_order", key)
-        .limit(most)
-        .collect()
+    """A network for the values of ``lang``, from at most ``most`` rows of ``labelled``: the same number
+    for every label, or all it has, chosen by a hash of ``key``. So a rare language is learned however large
+    the table is. Of each text it sees ``excerpts``. Rows without text or label don't count; None if no
+    row is left."""
+    usable = labelled.where("lang is not null and length(text) > 0").select("lang", "text", F.col(key).alias("_key"))
+    counts = stored(usable.groupBy("lang").count(), "label-counts")
+    each = -(-most // max(1, counts.count()))
+    # About twice as many rows as wanted are in these parts of the hashes, so tasks send few others.
+    shares = counts.select("lang", F.ceil(F.lit(2 * each * (1 << 20)) / F.col("count")).alias("_part"))
+    order = F.xxhash64(F.lit("fit"), "_key")
+    chosen = (
+        usable.join(F.broadcast(shares.limit(most)), "lang")
+        .withColumn("_order", order)
+        .where(F.pmod("_order", F.lit(1 << 20)) < F.col("_part"))
+        .select("lang", excerpts(F.col("text"), "_key").alias("text"), "_order")
     )
-    rows.sort(key=lambda r: (r["_order"], str(r[key]), r["lang"], r["text"]))
+    ranked = chosen.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text")))
+    rows = ranked.where(F.col("_rank") <= each).orderBy("_rank", "lang").limit(most).collect()
+    rows.sort(key=lambda r: (r["_order"], r["lang"], r["text"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crossfold.llm.candidates import alike_components, paired_tiles
 from crossfold.llm.components import stars
-from crossfold.llm.tables import IdFilter, stored
+from crossfold.llm.tables import perhaps_in, stored, surely_not_in
 from crossfold.llm.words import mix
 
 #: A line's shingles are its runs of eight bytes.
@@ -21,9 +21,11 @@ SHINGLE = 8
 #: Lines are compared if all hashes of a band agree: at a similarity of 0.75, 99 % of them.
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.75
-SHORTEST = 20
-#: Different shingles that are compared at a time when many lines meet.
-_COLUMNS = 1024
+#: Shorter lines are compared for equality only, and those under ``LEAST`` characters, such as brackets
+#: and marks between sections, are never taken for repeated text.
+SHORTEST, LEAST = 20, 8
+#: Different shingles, and bytes of lines, that are compared at a time when many lines meet.
+_COLUMNS, _BYTES = 1024, 1 << 18
 
 
 def _shingles(data: np.ndarray) -> np.ndarray:
@@ -76,6 +78,19 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def alike_lines(lines: list[bytes], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``lines`` of all pairs of ``left`` and ``right`` that are at least ``SIMILARITY`` alike."""
+    longer, other = (left, right) if len(left) >= len(right) else (right, left)
+    if len(longer) > 1 and sum(len(lines[i]) for i in (*left, *right)) > _BYTES:
+        halves = [alike_lines(lines, half, other) for half in np.array_split(longer, 2)]
+        found = tuple(np.concatenate(x) for x in zip(*halves))
+        return found if longer is left else found[::-1]
+    both = np.concatenate([left, right])
+    i, j = _alike_places([lines[i] for i in both], len(left))
+    return left[i], right[j]
+
+
+def _alike_places(lines: list[bytes], first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one of the ``first`` lines and one of the others, each numbered from 0."""
+    left, right = np.arange(first), np.arange(first, len(lines))
     runs = [_shingles(np.frombuffer(x, np.uint8)) for x in lines]
     values, column, count = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
     cells = np.unique(np.repeat(np.arange(len(runs)), [len(x) for x in runs]) * len(values) + column)
@@ -93,7 +108,7 @@ def alike_lines(lines: list[bytes], left: np.ndarray, right: np.ndarray) -> tupl
         has[row[a:b], column[a:b] - first] = 1
         both += has[left] @ has[right].T
     i, j = np.nonzero(both / (sizes[left][:, None] + sizes[right] - both) >= SIMILARITY)
-    return left[i], right[j]
+    return i, j
 
 
 def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,20 +161,21 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with ``text`` without repeated lines, and ``removed_lines``, their number.
 
-    Lines end with a line feed. Lines of at least ``SHORTEST`` characters that are equal, or at
-    least ``SIMILARITY`` alike, form groups, also through other lines; each group keeps the line
-    that comes first by ``key`` and place. Shorter lines stay. Candidates come from MinHash bands,
-    and all lines that share a band are compared in full or already in one group. A null text stays null, and a document may be left with an empty
-    text. ``key`` must be a bigint without nulls; an earlier ``removed_lines`` is replaced."""
+    Lines end with a line feed. Lines of at least ``LEAST`` characters besides white space at their ends
+    that are equal form groups, and so do lines of at least ``SHORTEST`` characters that are at least
+    ``SIMILARITY`` alike, also through other lines; each group keeps the line that comes first by ``key``
+    and place. Candidates come from MinHash bands, and all lines that share a band are compared in full or
+    already in one group. A null text stays null, and a document may be left with an empty text. ``key`` must be a bigint without nulls; an earlier ``removed_lines`` is replaced."""
     lines = (
         documents.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-        .where(F.length("line") >= SHORTEST)
+        .where(F.length(F.trim("line")) >= LEAST)
         .withColumn("id", F.xxhash64("line"))
     )
-    places = stored(lines.select("doc", "place", "id"), "lines")
+    # Two hashes tell lines apart: among billions of lines, one is the same for some that differ.
+    places = stored(lines.select("doc", "place", "id", F.xxhash64(F.lit(1), "line").alias("other")), "lines")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        held = lines.select("id", "line").where(IdFilter(ids, "id").may_hold("id"))
+        held = perhaps_in(lines.select("id", "line"), "id", ids, "id")
         return held.groupBy("id").agg(F.first("line").alias("line"))
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -172,30 +188,33 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
         met = paired_tiles(tiles.join(texts_of(tiles.select("id")), "id")).select(*names, "tile", "id", "line")
         return met.repartition(*names).sortWithinPartitions(*names).mapInArrow(_tile_links, "a bigint, b bigint")
 
-    postings = lines.select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint")
+    postings = lines.where(F.length("line") >= SHORTEST).select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint")
     groups = alike_components(postings, verify, compare=compare)
+    alike = groups.unionByName(groups.select(F.col("component").alias("id"), "component")).distinct()
+    other = F.when(F.col("component").isNull(), F.col("other")).otherwise(F.lit(0))
     grouped = stored(
-        places.join(groups, "id", "left").select("doc", "place", F.coalesce("component", "id").alias("line")), "line-groups"
+        places.join(alike, "id", "left").select("doc", "place", F.coalesce("component", "id").alias("line"), other.alias("other")),
+        "line-groups",
     )
     first = stored(
-        grouped.groupBy("line").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1"),
+        grouped.groupBy("line", "other").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1"),
         "repeated-lines",
     )
     gone = stored(
-        grouped.where(IdFilter(first, "line").may_hold("line"))
-        .join(first, "line")
+        perhaps_in(grouped, "line", first, "line")
+        .join(first, ["line", "other"])
         .where("doc != first.doc or place != first.place")
         .groupBy("doc")
         .agg(F.collect_list("place").alias("__gone")),
         "removed-lines",
     )
     # Documents that lose nothing aren't shuffled.
-    rows = documents.drop("removed_lines").withColumn("__maybe", IdFilter(gone, "doc").may_hold(key))
-    packed = rows.where("__maybe").withColumn(text, F.pandas_udf(_packed, "binary")(text))
+    rows = documents.drop("removed_lines")
+    packed = perhaps_in(rows, key, gone, "doc").withColumn(text, F.pandas_udf(_packed, "binary")(text))
     touched = packed.join(gone.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
     return (
         touched.withColumn(text, F.pandas_udf(_without, "string")(text, "__gone"))
         .withColumn("removed_lines", F.coalesce(F.array_size("__gone"), F.lit(0)))
-        .drop("__gone", "__doc", "__maybe")
-        .unionByName(rows.where("not __maybe").drop("__maybe").withColumn("removed_lines", F.lit(0)))
+        .drop("__gone", "__doc")
+        .unionByName(surely_not_in(rows, key, gone, "doc").withColumn("removed_lines", F.lit(0)))
     )

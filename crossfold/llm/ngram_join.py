@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfold.llm.candidates import alike_components
-from crossfold.llm.tables import IdFilter, stored
+from crossfold.llm.tables import perhaps_in, stored
 from crossfold.llm.words import blocks, mix, shingles, word_hashes
 
 #: Links need `LINK[0] * intersection >= LINK[1] * union`.
@@ -132,16 +132,18 @@ def _postings(light: int, common: np.ndarray, rank: np.ndarray):
     return keys
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set with 32 bits per element, which tell the elements of two sets apart."""
-    for batch in batches:
-        ids = batch.column(0)
-        for first, last, data, starts in blocks(batch.column(1)):
-            sets = list(_sets(batch.column(1).slice(first, last - first)))
-            yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, last - first), pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
-                ["id", "shingles"],
-            )
+def _full_sets(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's set with the upper 32 or all 64 bits of every element."""
+    shift, whole, signed = np.uint64(64 - bits), np.dtype(f"u{bits // 8}"), np.dtype(f"i{bits // 8}")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0)
+            for first, last, _, _ in blocks(batch.column(1)):
+                held = [(s >> shift).astype(whole).view(signed) for s in _sets(batch.column(1).slice(first, last - first))]
+                yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), pa.array(held, pa.list_(pa.from_numpy_dtype(signed)))], ["id", "shingles"])
+
+    return sets
 
 
 def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,15 +176,25 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     length = 1 + float((texts.astype(float) ** 2).sum()) / total
     light = light_limit({r[0]: r[1] for r in spread}, length)
 
-    chosen = source.where(IdFilter(classes, "first").may_hold("id"))
+    chosen = perhaps_in(source, "id", classes, "first")
     postings = chosen.mapInArrow(_postings(light, values[order], texts[order]), "key bigint, id bigint, size bigint")
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, bits: int) -> DataFrame:
+        """``pairs`` with ``over``, how far they are over the limit, and both sizes."""
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        full = source.where(IdFilter(ids, "id").may_hold("id")).mapInArrow(_full_sets, "id bigint, shingles array<int>")
+        full = perhaps_in(source, "id", ids, "id").mapInArrow(_full_sets(bits), f"id bigint, shingles array<{'int' if bits == 32 else 'bigint'}>")
         both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        return both.where(LINK[0] * common >= LINK[1] * (F.size("x") + F.size("y") - common)).select("a", "b")
+        common, x, y = F.size(F.array_intersect("x", "y")).cast("bigint"), F.size("x").cast("bigint"), F.size("y").cast("bigint")
+        return both.select("a", "b", (LINK[0] * common - LINK[1] * (x + y - common)).alias("over"), x.alias("x"), y.alias("y"))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        # Of two large sets, different elements may agree in 32 bits. Near the limit all 64 decide.
+        found = stored(compared(pairs, 32), "compared-sets")
+        agree = F.col("x") * F.col("y") / 2.0**32
+        near = (agree > 2.0**-12) & (F.abs("over") <= sum(LINK) * (4 + 8 * agree))
+        again = stored(found.where(near).select("a", "b"), "doubtful-pairs")
+        good = found.where(~near & (F.col("over") >= 0)).select("a", "b")
+        return good if again.isEmpty() else good.unionByName(compared(again, 64).where("over >= 0").select("a", "b"))
 
     groups = alike_components(postings, verify, LINK[1] / LINK[0])
     return (

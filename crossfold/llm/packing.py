@@ -37,20 +37,17 @@ def token_pieces(documents: DataFrame, most: int = Limits.tokens, folder: str |
     path = vocabulary_path(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coding = encoder(path)
+        coding, names = encoder(path), [c.split()[0] for c in PIECES_SCHEMA.split(", ")]
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for first, _, ids, at in coding.encode_all(batch.column(1)):
-                rows = []
-                for i in range(len(at) - 1):
-                    whole = np.append(ids[at[i] : at[i + 1]], np.uint32(end_id)).astype("<u4")
-                    rows += [
-                        (keys[first + i], start, len(part := whole[start : start + most]), zlib.crc32(part.tobytes()), len(whole))
-                        for start in range(0, len(whole), most)
-                    ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-                )
+            rows = []
+            for key, ids in zip(batch.column(0).to_pylist(), coding.encode_all(batch.column(1))):
+                whole = np.append(ids, np.uint32(end_id)).astype("<u4")
+                rows += [
+                    (key, start, len(part := whole[start : start + most]), zlib.crc32(part), len(whole))
+                    for start in range(0, len(whole), most)
+                ]
+            columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES_SCHEMA)
 

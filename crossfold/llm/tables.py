@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,19 +41,48 @@ def running_total(
     )
 
 
-class IdFilter:
-    """A filter of fixed size for the values of a bigint column: it keeps every value it was
-    built from and drops most others, before rows are shuffled to an exact join.
+#: Bits of the filters that drop rows before a join, in words of 64. They fix what is sent to every task.
+_WORDS = 1 << 18
 
-    It takes ``2 ** bits / 8`` bytes (8 MB by default) whatever the number of values; when
-    they fill it up, it keeps more of the other rows, and the join after it stays exact.
-    With ``hashed``, the values are hashes already, and arrays of them can be looked up."""
 
-    def __init__(self, ids: DataFrame, column: str, bits: int = 26, hashed: bool = False):
-        spark: SparkSession = ids.sparkSession
-        place = F.pmod(F.col(column) if hashed else F.xxhash64(column), F.lit(1 << bits)) + 1
+def _filtered(rows: DataFrame, column: str, ids: DataFrame, key: str, how: str) -> DataFrame:
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(64 * _WORDS))
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place(key) % 64).cast("int"))
+    words = ids.groupBy(F.floor(place(key) / 64).alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    held = (F.floor(place(column) / 64) == F.col("__word")) & (F.getbit("__bits", (place(column) % 64).cast("int")) == 1)
+    return rows.join(F.broadcast(words), held, how)
+
+
+def perhaps_in(rows: DataFrame, column: str, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in ``ids``, and some others: what is left to an exact join.
+
+    What tasks get is a table of bits of fixed size, whatever the number of ids. When they fill it
+    up, more of the other rows stay."""
+    return _filtered(rows, column, ids, key, "left_semi")
+
+
+def surely_not_in(rows: DataFrame, column: str, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that ``perhaps_in`` leaves out."""
+    return _filtered(rows, column, ids, key, "left_anti")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` isn't in ``ids``. Only rows that may be are shuffled."""
+    checked = perhaps_in(rows, key, ids, key).join(ids.select(key), key, "left_anti").select(rows.columns)
+    return checked.unionByName(surely_not_in(rows, key, ids, key))
+
+
+class HashFilter:
+    """A filter of fixed size for hashes, looked up inside Python tasks: it keeps every hash it was built
+    from and drops most others. It takes ``2 ** bits / 8`` bytes whatever the number of hashes."""
+
+    def __init__(self, hashes: DataFrame, column: str, bits: int = 26):
+        spark: SparkSession = hashes.sparkSession
+        place = F.pmod(F.col(column), F.lit(1 << bits)) + 1
         rows = (
-            ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
+            hashes.groupBy(F.bitmap_bucket_number(place).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
             .collect()
         )
@@ -66,24 +94,6 @@ class IdFilter:
         self._table = spark.sparkContext.broadcast(table)
 
     def hold(self, hashes: np.ndarray) -> np.ndarray:
-        """For each of ``hashes`` (unsigned), whether a filter of hashes may hold it."""
+        """For each of ``hashes`` (unsigned), whether the filter may hold it."""
         at = (hashes & np.uint64((1 << self._bits) - 1)).astype(np.int64)
         return (self._table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-    def may_hold(self, column: str) -> Column:
-        """True for every value the filter was built from."""
-        table = self._table
-
-        @F.pandas_udf("boolean")
-        def held(place: pd.Series) -> pd.Series:
-            at = place.to_numpy(np.int64)
-            return pd.Series((table.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-        return held(F.pmod(F.xxhash64(column), F.lit(1 << self._bits)))
-
-
-def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose ``key`` isn't in ``ids``. Only rows that may be are shuffled."""
-    marked = rows.withColumn("__maybe", IdFilter(ids, key).may_hold(key))
-    checked = marked.where("__maybe").join(ids, key, "left_anti")
-    return checked.unionByName(marked.where("not __maybe")).select(rows.columns)

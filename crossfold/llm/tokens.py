@@ -12,16 +12,12 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from crossfold.llm.words import blocks, span_hashes
+from crossfold.llm.stretches import AFTER_CUT, contents, from_offsets, stretch_blocks
 
 VOCABULARY = "byte_bpe_50k.json"
-BATCH_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 #: How byte-level vocabularies of this kind split a text before they merge bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes that may follow a space at which a text can be cut: no white space, and not the first
-#: byte of white space outside ASCII (U+0085, U+00A0, U+1680, U+2000 and on, U+3000).
-_AFTER_CUT = np.arange(256) > 32
-_AFTER_CUT[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -56,43 +52,31 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         return np.asarray(self.coding.encode_to_numpy(text, allowed_special=self.special), np.uint32)
 
-    def encode_all(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """For runs of ``texts``: first and last index, all their ids, and where each text's ids
-        start (one more entry than texts). A null text is empty.
-
-        A text can be cut before a space that a word follows without changing its ids, so equal
-        stretches between such cuts are encoded once a run."""
-        for first, last, data, starts in blocks(texts, BATCH_BYTES):
-            cuts = np.flatnonzero((data[:-1] == 32) & _AFTER_CUT[data[1:]])
-            begin = np.sort(np.concatenate([cuts, starts[:-1]]))
-            begin = begin[np.diff(begin, prepend=-1) > 0]
-            text_at = np.searchsorted(begin, starts)
-            end = np.append(begin[1:], len(data))
-            end[text_at[1:] - 1] = starts[1:] - 1
-            _, one, which = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
-            ids, at = self._distinct(data, begin[one], end[one])
-            counts = np.diff(at)[which]
-            done = np.concatenate([[0], np.cumsum(counts)])
-            yield first, last, ids[np.arange(done[-1]) + np.repeat(at[which] - done[:-1], counts)], done[text_at]
-
-    def _distinct(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all given stretches of ``data``, and where each stretch's ids start."""
-        raw = data.tobytes()
-        follows = (data[begin] == 32) & (end > begin + 1) & _AFTER_CUT[data[np.minimum(begin + 1, len(data) - 1)]]
-        joined, alone = np.flatnonzero(follows), np.flatnonzero(~follows)
-        together = self.encode(b"".join([raw[b:e] for b, e in zip(begin[joined].tolist(), end[joined].tolist())]).decode())
-        counts = np.zeros(len(begin), np.int64)
-        read = np.cumsum(self.lengths[together])
-        ends = np.searchsorted(read, np.cumsum(end[joined] - begin[joined]), "left") + 1
-        counts[joined] = np.diff(ends, prepend=0)
-        single = [self.encode(raw[begin[i] : end[i]].decode()) for i in alone]
-        counts[alone] = [len(x) for x in single]
-        ids = np.concatenate([together, *single]).astype(np.uint32)
-        at = np.zeros(len(begin), np.int64)
-        order = np.concatenate([joined, alone])
-        at[order] = np.cumsum(counts[order]) - counts[order]
-        spread = np.concatenate([[0], np.cumsum(counts)])
-        return ids[np.arange(spread[-1]) + np.repeat(at - spread[:-1], counts)], spread
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each of ``texts``, in order; a null text has none. What is held besides doesn't grow
+        with the length of a text."""
+        held = []
+        for block in stretch_blocks(texts, BLOCK_BYTES):
+            data, at = contents(self._each(block.different).take(pa.array(block.which)))
+            ids, at = data.view("<u4"), at[block.at] // 4
+            for i, last in enumerate(block.last):
+                held.append(ids[at[i] : at[i + 1]])
+                if last:
+                    yield np.concatenate(held)
+                    held = []
+
+    def _each(self, stretches: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each stretch, as little-endian 32-bit integers. Those that start as a cut does are
+        encoded in a row."""
+        data, at = contents(stretches)
+        joins = (at[1:] - at[:-1] > 1) & (data[at[:-1]] == 32) & AFTER_CUT[data[np.minimum(at[:-1] + 1, len(data) - 1)]]
+        row, alone = stretches.filter(pa.array(joins)), stretches.filter(pa.array(~joins))
+        text, ends = contents(row)
+        together = self.encode(text.tobytes().decode())
+        ends = np.searchsorted(np.cumsum(self.lengths[together]), ends[1:]) + 1
+        single = pa.array([self.encode(x.decode()).astype("<u4").tobytes() for x in alone.to_pylist()], pa.binary())
+        ids = pa.concat_arrays([from_offsets(together.astype("<u4"), 4 * np.concatenate([[0], ends])), single])
+        return ids.take(pa.array(np.argsort(np.argsort(~joins, kind="stable"))))
 
 
 @lru_cache(2)

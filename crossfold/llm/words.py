@@ -18,7 +18,6 @@ _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 _EXACT = np.arange(1, 257, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,21 +29,41 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """The first powers of ``base`` modulo 2**64, at least ``n`` of them."""
-    if len(_powers.get(base, ())) < n:
-        size = max(n, _BLOCK + (1 << 16))
-        _powers[base] = np.cumprod(np.full(size, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
-    return _powers[base]
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    return np.cumprod(np.full(n, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
-    """A hash of ``data[start:end]`` for each span of a byte buffer; equal bytes, equal hash.
-    ``fold`` ignores the case of A to Z."""
+#: Spans are hashed in stretches of this many bytes, so tables and sums have a fixed size.
+_POWERS = _powers_of(_BASE, _BLOCK + 1)
+_BACK = _powers_of(pow(_BASE, -1, 1 << 64), _BLOCK + 1)
+
+
+def _sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """For spans of at most ``_BLOCK`` bytes of data: their bytes times the powers of the base."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER if fold else _EXACT)[data] * _power(_BASE, len(data))[: len(data)], out=sums[1:])
-    back = _power(pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * back[starts])
+    np.cumsum(letters[data] * _POWERS[: len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _BACK[starts]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
+    """A hash of ``data[start:end]`` for each span of a byte buffer; equal bytes, equal hash. Spans are
+    in order and don't overlap. ``fold`` ignores the case of A to Z."""
+    letters, out, first = _LOWER if fold else _EXACT, np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        at = int(starts[first])
+        last = int(np.searchsorted(ends, at + _BLOCK, "right"))
+        if last > first:
+            part = slice(first, last)
+            out[part] = _sums(data[at : int(ends[last - 1])], starts[part] - at, ends[part] - at, letters)
+        else:  # one span longer than a block
+            last, end = first + 1, int(ends[first])
+            for begin in range(at, end, _BLOCK):
+                part = data[begin : min(end, begin + _BLOCK)]
+                factor = pow(_BASE, begin - at, 1 << 64)
+                out[first : last] += _sums(part, np.array([0]), np.array([len(part)]), letters) * np.uint64(factor)
+        first = last
+    return mix(out)
 
 
 def blocks(texts: pa.Array, most: int = _BLOCK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -77,7 +96,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS)
     has none."""
     n = len(words)
     whole = np.zeros(max(0, n - width + 1), np.uint64)
-    for j, factor in enumerate(_power(_BASE, width)[:width]):
+    for j, factor in enumerate(_POWERS[:width]):
         whole += words[j : n - width + 1 + j] * factor if len(whole) else whole
     counts = np.diff(offsets)
     runs = np.maximum(counts - width + 1, np.minimum(counts, 1))
@@ -89,5 +108,5 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int = SHINGLE_WORDS)
     out[fits] = whole[source[fits]]
     for i in short:
         run = words[offsets[i] : offsets[i + 1]]
-        out[at[i]] = (run * _power(_BASE, width)[: len(run)]).sum(dtype=np.uint64) + np.uint64(len(run))
+        out[at[i]] = (run * _POWERS[: len(run)]).sum(dtype=np.uint64) + np.uint64(len(run))
     return mix(out), at

@@ -2,6 +2,10 @@
 
 import os
 import re
+import struct
+import subprocess
+import sys
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -60,6 +64,19 @@ def test_join_links_what_all_pairs_link(spark):
     assert got == {i: (len(sets[i]), least[i]) for i in range(len(texts))}
 
 
+def test_join_decides_large_sets_at_the_limit(spark):
+    """1500 of 2000 different shingles in common is exactly three quarters."""
+    words = _words(21, 2100)
+    at, below = " ".join(words[:1754]), " ".join(words[251:2004])
+    sets = _shingles(at), _shingles(below)
+    assert (len(sets[0] & sets[1]), len(sets[0] | sets[1])) == (1499, 2000)
+    inside = " ".join(words[250:2004])
+    assert 100 * len(_shingles(inside) & sets[0]) == 75 * len(_shingles(inside) | sets[0])
+    for other, component in ((below, 1), (inside, 0)):
+        got = {r.doc_id: r.component_id for r in ngram_join.link_texts(_documents(spark, [at, other])).collect()}
+        assert got == {0: 0, 1: component}
+
+
 def test_join_of_an_empty_table(spark):
     assert ngram_join.link_texts(_documents(spark, ["x"]).where("false")).count() == 0
 
@@ -101,6 +118,20 @@ def test_repeated_lines_go_once(spark):
     assert rows == {0: (texts[0], 0), 1: ("short\nanother text of its own", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0), 5: ("", 2)}
 
 
+def test_short_lines_repeat_only_if_they_are_equal(spark):
+    texts = ["Ten chars.\n}\none of a kind", "x\nTen chars.\n}\nten chars.", "   }   \n   }   "]
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(_documents(spark, texts)).collect()}
+    assert rows == {0: (texts[0], 0), 1: ("x\n}\nten chars.", 1), 2: (texts[2], 0)}
+
+
+def test_long_lines_are_compared_in_small_parts(monkeypatch):
+    lines = [" ".join(_words(i // 2, 40) + [str(i)]).encode() for i in range(60)]
+    left, right = np.arange(0, 60, 2), np.arange(1, 60, 2)
+    whole = set(zip(*(x.tolist() for x in line_dedup.alike_lines(lines, left, right))))
+    monkeypatch.setattr(line_dedup, "_BYTES", 900)
+    assert whole == set(zip(*(x.tolist() for x in line_dedup.alike_lines(lines, left, right)))) == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_near_copies_meet_among_many_lines_of_one_template(spark):
     # made-up lines: a common template, a part that two lines share, and a word of their own
     template, rng = " ".join(_words(70, 9)), np.random.default_rng(8)
@@ -123,12 +154,39 @@ def test_ids_equal_those_of_the_tokenizer():
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.text(st.sampled_from(" \n\t\r  　\x85ab'sé日1.<|endoftext|>"), max_size=30), min_size=1, max_size=5))
     def same(texts):
-        found = [ids[at[i] : at[i + 1]].tolist() for _, _, ids, at in own.encode_all(pa.array(texts)) for i in range(len(at) - 1)]
+        found = [ids.tolist() for ids in own.encode_all(pa.array(texts))]
         assert found == [other.encode(t, add_special_tokens=False).ids for t in texts]
 
     same()
 
 
+def test_memory_does_not_grow_with_the_length_of_a_text():
+    measure = """
+import pyarrow as pa, resource
+from crossfold.llm.tokens import encoder, vocabulary_path
+coding, peaks = encoder(vocabulary_path()), []
+text = " ".join(f"word{i % 9973} {i}" for i in range(2_000_000))
+for size in (4 << 20, 1 << 25):
+    assert sum(map(len, coding.encode_all(pa.array([text[:size]])))) > size / 8
+    peaks.append(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 10)
+print(peaks[1] - peaks[0], len(text) >> 20)
+"""
+    grown, _ = map(int, subprocess.run([sys.executable, "-c", measure], capture_output=True, text=True, check=True).stdout.split())
+    assert grown < 250  # MB, of which the text's ids and bytes take most
+
+
+def test_every_cut_piece_has_the_tokenizers_ids(spark):
+    texts = [" ".join(_words(i, 900 * (i % 3))) for i in range(9)] + [None, "", " x  y\n", "same", "same"]
+    theirs, want = Tokenizer.from_file(vocabulary_path()), set()
+    for i, text in enumerate(texts):
+        ids = theirs.encode(text or "", add_special_tokens=False).ids + [0]
+        parts = [(at, ids[at : at + 300]) for at in range(0, len(ids), 300)]
+        want |= {(i, at, len(x), zlib.crc32(struct.pack(f"<{len(x)}I", *x)), len(ids)) for at, x in parts}
+    got = [tuple(r) for r in packing.token_pieces(_documents(spark, texts), 300).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert packing.token_pieces(_documents(spark, texts).where("false")).count() == 0
+
+
 def test_packing_keeps_every_id_within_the_limits(spark):
     texts = [" ".join(_words(i, 5 + 37 * i % 900)) for i in range(120)] + [None, "", "tail "]
     pieces = packing.token_pieces(_documents(spark, texts), 256)
@@ -182,3 +240,14 @@ def test_held_out_texts_are_recognised(spark):
     odd = _documents(spark, [None, "", "12 !?"]).select(language_id.identify(net, F.col("text")).alias("f")).select("f.*")
     assert [tuple(r) for r in odd.collect()] == [("und", 0.0)] * 3
     assert language_id.fit(rows.where("false")) is None
+
+
+def test_a_rare_language_is_learned_from_all_parts_of_long_texts(spark):
+    # made-up languages: the rare one has other letters, and opens with a header in the common one
+    common = [" ".join(rng.choice(["lorem", "ipsum", "dolor", "sit"], 60)) for rng in map(np.random.default_rng, range(3000))]
+    rare = [common[i] * 8 + " ".join(np.random.default_rng(i).choice(["zhq", "xwk", "qyj", "kzx"], 3000)) for i in range(6)]
+    rows = [(i, t, "en" if i < 3000 else "zz") for i, t in enumerate(common + rare)]
+    net = language_id.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most=300)
+    assert net.labels == ["en", "zz"]
+    odd = spark.createDataFrame([("kzx zhq xwk qyj " * 20,), ("dolor sit lorem " * 20,)], "text string")
+    assert [r.f.lang for r in odd.select(language_id.identify(net, F.col("text")).alias("f")).collect()] == ["zz", "en"]
