@@ -208,12 +208,14 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
         .agg(F.collect_list("place").alias("__gone")),
         "removed-lines",
     )
-    # Documents that lose nothing aren't shuffled.
+    # Documents that lose nothing aren't shuffled. Functions declared so run once for each text, in one
+    # process a task, also when later steps filter by the new text.
+    pack, drop = (F.pandas_udf(f, kind).asNondeterministic() for f, kind in ((_packed, "binary"), (_without, "string")))
     rows = documents.drop("removed_lines")
-    packed = perhaps_in(rows, key, gone, "doc").withColumn(text, F.pandas_udf(_packed, "binary")(text))
+    packed = perhaps_in(rows, key, gone, "doc").withColumn(text, pack(text))
     touched = packed.join(gone.withColumnRenamed("doc", "__doc"), F.col(key) == F.col("__doc"), "left")
     return (
-        touched.withColumn(text, F.pandas_udf(_without, "string")(text, "__gone"))
+        touched.withColumn(text, drop(text, "__gone"))
         .withColumn("removed_lines", F.coalesce(F.array_size("__gone"), F.lit(0)))
         .drop("__gone", "__doc")
         .unionByName(surely_not_in(rows, key, gone, "doc").withColumn("removed_lines", F.lit(0)))
