@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfold.llm.candidates import alike_components
@@ -27,22 +27,59 @@ def needed(size: int) -> int:
     return -(-size * LINK[1] // LINK[0])
 
 
-def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's different shingle hashes in ascending order."""
-    for _, _, data, starts in blocks(texts):
+def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """The texts of a batch (id, text) in small blocks: their ids, and each text's different shingle
+    hashes in ascending order."""
+    for first, last, data, starts in blocks(batch.column(1)):
         words, _, _, offsets = word_hashes(data, starts)
         runs, at = shingles(words, offsets)
+        found = []
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             ordered = np.sort(runs[a:b])
-            yield ordered[np.append(True, ordered[1:] != ordered[:-1])] if b > a else ordered
+            found.append(ordered[np.append(True, ordered[1:] != ordered[:-1])] if b > a else ordered)
+        yield batch.column(0).slice(first, last - first), found
+
+
+def parities(values: np.ndarray) -> np.ndarray:
+    """A bitmap of a set in 64-bit words: elements are dealt to at least as many bits as there are
+    elements, and a bit tells whether its number of elements is odd. The number of words is a power of
+    two, and the bitmap of half the length is the exclusive or of both halves.
+
+    Two bitmaps of one length differ in at most as many bits as elements are in only one of the sets."""
+    words = 1 << max(0, (len(values) - 1).bit_length() - 6)
+    odd = np.bincount((values & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def may_link(x: Column, y: Column, sizes: Column) -> Column:
+    """Whether the sets of two bitmaps, of ``sizes`` elements together, can be alike enough to link."""
+
+    def differences(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+
+    def half(a: Column) -> Column:
+        n = F.greatest(F.floor(F.size(a) / 2).cast("int"), F.lit(1))
+        return F.zip_with(F.slice(a, F.lit(1), n), F.slice(a, n + 1, n), lambda p, q: p.bitwiseXOR(q))
+
+    # Sizes of sets that link differ by less than a factor of two, and so do the lengths of their bitmaps.
+    apart = (
+        F.when(F.size(x) == F.size(y), differences(x, y))
+        .when(F.size(x) == 2 * F.size(y), differences(half(x), y))
+        .when(2 * F.size(x) == F.size(y), differences(x, half(y)))
+    )
+    return F.coalesce(sum(LINK) * apart <= (LINK[0] - LINK[1]) * sizes, F.lit(False))
+
+
+_SUMMARY = "id bigint, size bigint, one bigint, two bigint, bits array<bigint>"
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text: id, set size, and two sums that tell sets apart. And, without an id, the
-    shingles that several texts of a task share: value and number of texts."""
+    """One row per text: id, set size, two sums that tell sets apart, and the set's ``parities``. And,
+    without an id, the shingles that several texts of a task share: number of texts and value."""
 
-    def rows(columns: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "size", "one", "two"])
+    def rows(columns: list, bits: list[np.ndarray] | None) -> pa.RecordBatch:
+        maps = pa.nulls(len(columns[1]), pa.list_(pa.int64())) if bits is None else pa.array(bits, pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), maps], ["id", "size", "one", "two", "bits"])
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
         values = np.concatenate(held)
@@ -51,25 +88,18 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         thirds = values[2:][values[2:] == values[:-2]]
         often = thirds[np.append(True, thirds[1:] != thirds[:-1])] if len(thirds) else thirds
         counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
-        none = np.zeros(len(often), np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.nulls(len(none), pa.int64()), *(pa.array(c, pa.int64()) for c in (counts, often.view(np.int64), none))],
-            ["id", "size", "one", "two"],
-        )
+        return rows([pa.nulls(len(often), pa.int64()), counts, often.view(np.int64), np.zeros(len(often), np.int64)], None)
 
     held, total = [], 0
     for batch in batches:
-        found = []
-        for values in _sets(batch.column(1)):
-            found.append((len(values), values.sum(dtype=np.uint64), mix(values).sum(dtype=np.uint64)))
-            held.append(values)
-            total += len(values)
+        for ids, sets in _sets(batch):
+            one, two = (np.array([f(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64) for f in (np.asarray, mix))
+            yield rows([ids, np.array([len(x) for x in sets]), one, two], [parities(x) for x in sets])
+            held += sets
+            total += sum(map(len, sets))
             if total > _COUNTED:
                 yield repeated(held)
-                held, total = [], 0
-        if found:
-            size, one, two = zip(*found)
-            yield rows([batch.column(0), size, np.array(one, np.uint64).view(np.int64), np.array(two, np.uint64).view(np.int64)])
+                total = 0
     if held:
         yield repeated(held)
 
@@ -107,12 +137,11 @@ def _postings(light: int, common: np.ndarray, rank: np.ndarray):
         return values[:most]
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.asarray(batch.column(0), np.int64)
-            out: list[np.ndarray] = []
-            counts, sizes = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-            for i, values in enumerate(_sets(batch.column(1))):
-                size = sizes[i] = len(values)
+        for ids, sets in (block for batch in batches for block in _sets(batch)):
+            out: list[np.ndarray] = [np.zeros(0, np.uint64)]
+            counts, sizes = np.zeros(len(ids), np.int64), np.array([len(x) for x in sets])
+            for i, values in enumerate(sets):
+                size = len(values)
                 if size < 3:  # such sets link with equal sets only
                     continue
                 first = rarest(values, size - needed(size) + 2)
@@ -124,26 +153,18 @@ def _postings(light: int, common: np.ndarray, rank: np.ndarray):
                 if size >= heavy:
                     out.append(first[:-1])
                     counts[i] += len(first) - 1
-            key = np.concatenate([np.zeros(0, np.uint64), *out]).view(np.int64)
+            key = np.concatenate(out).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(np.repeat(ids, counts)), pa.array(np.repeat(sizes, counts))], ["key", "id", "size"]
+                [pa.array(x) for x in (key, np.repeat(np.asarray(ids, np.int64), counts), np.repeat(sizes, counts))], ["key", "id", "size"]
             )
 
     return keys
 
 
-def _full_sets(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each text's set with the upper 32 or all 64 bits of every element."""
-    shift, whole, signed = np.uint64(64 - bits), np.dtype(f"u{bits // 8}"), np.dtype(f"i{bits // 8}")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for first, last, _, _ in blocks(batch.column(1)):
-                held = [(s >> shift).astype(whole).view(signed) for s in _sets(batch.column(1).slice(first, last - first))]
-                yield pa.RecordBatch.from_arrays([ids.slice(first, last - first), pa.array(held, pa.list_(pa.from_numpy_dtype(signed)))], ["id", "shingles"])
-
-    return sets
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set."""
+    for ids, sets in (block for batch in batches for block in _sets(batch)):
+        yield pa.RecordBatch.from_arrays([ids, pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))], ["id", "shingles"])
 
 
 def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,9 +178,10 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Equal sets are joined first and compared once. Small sets are then looked up by pairs of their
     rarest shingles, and large ones by single rare shingles (see ``light_limit``), so a passage
-    that many documents share doesn't bring them together. Every candidate is compared in full."""
+    that many documents share doesn't bring them together. Candidates whose bitmaps differ too much can't
+    link (see ``parities``); all others are compared in full."""
     source = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    rows = stored(source.mapInArrow(_summaries, "id bigint, size bigint, one bigint, two bigint"), "shingle-sets")
+    rows = stored(source.mapInArrow(_summaries, _SUMMARY), "shingle-sets")
     sets = rows.where("id is not null")
     same = ["size", "one", "two"]
     classes = stored(sets.where("size > 0").groupBy(*same).agg(F.min("id").alias("first")), "equal-sets")
@@ -179,22 +201,19 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     chosen = perhaps_in(source, "id", classes, "first")
     postings = chosen.mapInArrow(_postings(light, values[order], texts[order]), "key bigint, id bigint, size bigint")
 
-    def compared(pairs: DataFrame, bits: int) -> DataFrame:
-        """``pairs`` with ``over``, how far they are over the limit, and both sizes."""
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        full = perhaps_in(source, "id", ids, "id").mapInArrow(_full_sets(bits), f"id bigint, shingles array<{'int' if bits == 32 else 'bigint'}>")
-        both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-        common, x, y = F.size(F.array_intersect("x", "y")).cast("bigint"), F.size("x").cast("bigint"), F.size("y").cast("bigint")
-        return both.select("a", "b", (LINK[0] * common - LINK[1] * (x + y - common)).alias("over"), x.alias("x"), y.alias("y"))
+    def both(pairs: DataFrame, found: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with the second column of ``found`` for each, as x and y."""
+        return pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
+
+    def rows_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        return perhaps_in(rows, "id", pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        # Of two large sets, different elements may agree in 32 bits. Near the limit all 64 decide.
-        found = stored(compared(pairs, 32), "compared-sets")
-        agree = F.col("x") * F.col("y") / 2.0**32
-        near = (agree > 2.0**-12) & (F.abs("over") <= sum(LINK) * (4 + 8 * agree))
-        again = stored(found.where(near).select("a", "b"), "doubtful-pairs")
-        good = found.where(~near & (F.col("over") >= 0)).select("a", "b")
-        return good if again.isEmpty() else good.unionByName(compared(again, 64).where("over >= 0").select("a", "b"))
+        maps = rows_of(pairs, sets).select("id", F.struct("size", "bits"))
+        near = stored(both(pairs, maps).where(may_link(F.col("x.bits"), F.col("y.bits"), F.col("x.size") + F.col("y.size"))).select("a", "b"), "near-pairs")
+        full = rows_of(near, source).mapInArrow(_full_sets, "id bigint, shingles array<bigint>")
+        common = F.size(F.array_intersect("x", "y")).cast("bigint")
+        return both(near, full).where(LINK[0] * common >= LINK[1] * (F.size("x") + F.size("y") - common)).select("a", "b")
 
     groups = alike_components(postings, verify, LINK[1] / LINK[0])
     return (

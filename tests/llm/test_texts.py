@@ -77,6 +77,23 @@ def test_join_decides_large_sets_at_the_limit(spark):
         assert got == {0: 0, 1: component}
 
 
+def test_bitmaps_rule_out_no_sets_that_link(spark):
+    rng, rows = np.random.default_rng(5), []
+    for size in (1, 3, 40, 63, 64, 65, 128, 129, 700, 5000):
+        for share in (0.3, 0.74, 0.75, 0.8, 1.0):
+            for other in {size, -(-size * 3 // 4)}:
+                # as many common elements as a similarity of ``share`` takes
+                common = min(size, other, int(np.ceil(share * (size + other) / (1 + share))))
+                values = rng.integers(0, 1 << 63, size + other - common, np.uint64)
+                x, y = values[:size], values[size - common :]
+                rows.append((size, ngram_join.parities(x).tolist(), ngram_join.parities(y).tolist(), len(x) + len(y),
+                             100 * common >= 75 * len(values)))
+    pairs = spark.createDataFrame(rows, "size int, x array<bigint>, y array<bigint>, sizes int, links boolean")
+    got = pairs.withColumn("may", ngram_join.may_link(F.col("x"), F.col("y"), F.col("sizes"))).collect()
+    assert all(r.may for r in got if r.links) and sum(r.links for r in got) > 20
+    assert sum(not r.may for r in got) >= 10  # and most of those with little in common are
+
+
 def test_join_of_an_empty_table(spark):
     assert ngram_join.link_texts(_documents(spark, ["x"]).where("false")).count() == 0
 
