@@ -3,7 +3,7 @@
 A posting says that a row has a key; rows that share a key may be alike. Lists of a few rows are
 compared pair by pair. In a longer list every row is first compared with its neighbours and the
 list's first row. What is left are lists whose rows are still in different components: all such rows
-are compared with each other, as pairs or in tiles. So a list whose rows are all alike costs in
+are compared with each other in tiles. So a list whose rows are all alike costs in
 proportion to its length."""
 
 from __future__ import annotations
@@ -92,26 +92,6 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("_a != _b").select("a", "b")
 
 
-def _across(postings: DataFrame, groups: DataFrame, share: float) -> DataFrame:
-    """Pairs (a, b) of rows in one list but in different components."""
-    named = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    most = (
-        named.groupBy("key", "component").count().groupBy("key")
-        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("_parts")).where("_parts > 1")
-    )
-    mixed = named.join(most, "key")
-    rest = mixed.where("component != main").select(
-        "key", *(F.col(c).alias(f"_{c}") for c in ("id", "size", "component"))
-    )
-    return (
-        mixed.join(rest, "key")
-        .where("component != _component and (component = main or id < _id)")
-        .where(F.least("size", "_size") >= share * F.greatest("size", "_size"))
-        .select(F.greatest("id", "_id").alias("a"), F.least("id", "_id").alias("b"))
-        .distinct()
-    )
-
-
 def _linked_lists(postings: DataFrame, share: float) -> DataFrame:
     ordered = postings.repartition("key").sortWithinPartitions("key", "id")
     return ordered.mapInArrow(_list_links(share), LISTS_SCHEMA)
@@ -140,34 +120,55 @@ def paired_tiles(tiles: DataFrame) -> DataFrame:
     return met.withColumns({"low": F.least("tile", "_met"), "high": F.greatest("tile", "_met")}).drop("_met", "main", "rest")
 
 
+def each_meeting(
+    compare: Callable[[pa.Table], pa.RecordBatch],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Reads rows of ``paired_tiles`` in the order of key, low and high, and gives what ``compare`` returns for
+    the rows of each two tiles that meet."""
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            names = np.stack([held.column(c).to_numpy() for c in ("key", "low", "high")])
+            ends = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(0)) + 1
+            for a, b in zip([0, *ends[:-1]], ends):
+                yield compare(held.slice(a, b - a))
+            if len(ends):
+                held = held.slice(ends[-1])
+        if held is not None:
+            yield compare(held)
+
+    return compared
+
+
 def alike_components(
     postings: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
+    compare: Callable[[DataFrame], DataFrame],
     share: float = 0.0,
-    compare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``id, component`` (the smallest id reachable) for the rows that have links.
 
     ``postings``: key, id, size. ``verify`` takes pairs (a, b) and returns those that are links.
-    Every pair that shares a key, and whose sizes allow it, is either verified or already joined by
-    verified links; this takes the square of the length of a list whose rows are not alike.
-    ``compare`` saves listing the pairs of such lists: it takes their rows in tiles, for
-    ``paired_tiles``, and returns links (a, b) that join what is alike. Repeated postings count once."""
+    ``compare`` takes the rows of long lists that links don't join yet, in tiles for ``paired_tiles``,
+    and returns links (a, b) that join what is alike. So every pair that shares a key, and whose sizes allow
+    it by ``share``, is compared or already joined, and the pairs of long lists are never written. Repeated
+    postings count once."""
     lists = stored(_linked_lists(postings.select("key", "id", F.col("size").cast("bigint")), share), "lists")
     pairs = lists.where("key is null").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     # First each row with the one it shares most with: that joins most groups.
     likely = stored(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b")), "likely-pairs")
     links = stored(verify(likely), "near-links")
     groups = components(links)
-    long = lists.where("key is not null").select("key", F.col("a").alias("id"), F.col("b").alias("size")).distinct()
-    rest = _apart(pairs.select("a", "b").join(likely, ["a", "b"], "left_anti"), groups)
-    if compare is None:
-        rest = rest.unionByName(_across(long, groups, share))
-    rest = stored(rest.distinct(), "other-pairs")
+    rest = stored(_apart(pairs.select("a", "b").join(likely, ["a", "b"], "left_anti"), groups), "other-pairs")
     more = [] if rest.isEmpty() else [verify(rest)]
-    if compare is not None:
-        tiles = stored(_tiles(long, groups), "tiles")
-        more += [] if tiles.isEmpty() else [compare(tiles)]
+    long = lists.where("key is not null").select("key", F.col("a").alias("id")).distinct()
+    tiles = stored(_tiles(long, groups), "tiles")
+    more += [] if tiles.isEmpty() else [compare(tiles)]
     if not more:
         return groups
     return components(reduce(DataFrame.unionByName, more, groups.toDF("a", "b")))

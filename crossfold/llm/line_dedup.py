@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.llm.candidates import alike_components, paired_tiles
+from crossfold.llm.candidates import alike_components, each_meeting, paired_tiles
 from crossfold.llm.components import stars
 from crossfold.llm.tables import perhaps_in, stored, surely_not_in
 from crossfold.llm.words import mix
@@ -111,31 +111,13 @@ def _alike_places(lines: list[bytes], first: int) -> tuple[np.ndarray, np.ndarra
     return i, j
 
 
-def _tile_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads lines (key, low, high, tile, id, line) in the order of the first three, which name two tiles
-    that meet. Gives links (a, b) that join the lines that are alike."""
-
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        low, high, tile, ids = (rows.column(c).to_numpy() for c in ("low", "high", "tile", "id"))
-        i, j = alike_lines(
-            rows.column("line").cast(pa.large_binary()).to_pylist(), np.flatnonzero(tile == low), np.flatnonzero(tile == high)
-        )
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(ids[i], ids[j])], ["a", "b"])
-
-    held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = pa.Table.from_batches([batch])
-        held = new if held is None else pa.concat_tables([held, new])
-        names = np.stack([held.column(c).to_numpy() for c in ("key", "low", "high")])
-        ends = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(0)) + 1
-        for a, b in zip([0, *ends[:-1]], ends):
-            yield links(held.slice(a, b - a))
-        if len(ends):
-            held = held.slice(ends[-1])
-    if held is not None:
-        yield links(held)
+def _tile_links(rows: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) that join the alike lines of two tiles (low, high, tile, id, line)."""
+    low, high, tile, ids = (rows.column(c).to_numpy() for c in ("low", "high", "tile", "id"))
+    i, j = alike_lines(
+        rows.column("line").cast(pa.large_binary()).to_pylist(), np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    )
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(ids[i], ids[j])], ["a", "b"])
 
 
 def _packed(texts: pd.Series) -> pd.Series:
@@ -186,10 +168,10 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     def compare(tiles: DataFrame) -> DataFrame:
         names = ["key", "low", "high"]
         met = paired_tiles(tiles.join(texts_of(tiles.select("id")), "id")).select(*names, "tile", "id", "line")
-        return met.repartition(*names).sortWithinPartitions(*names).mapInArrow(_tile_links, "a bigint, b bigint")
+        return met.repartition(*names).sortWithinPartitions(*names).mapInArrow(each_meeting(_tile_links), "a bigint, b bigint")
 
     postings = lines.where(F.length("line") >= SHORTEST).select("id", "line").mapInArrow(_bands, "key bigint, id bigint, size bigint")
-    groups = alike_components(postings, verify, compare=compare)
+    groups = alike_components(postings, verify, compare)
     alike = groups.unionByName(groups.select(F.col("component").alias("id"), "component")).distinct()
     other = F.when(F.col("component").isNull(), F.col("other")).otherwise(F.lit(0))
     grouped = stored(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfold.llm.candidates import alike_components
+from crossfold.llm.candidates import alike_components, each_meeting, paired_tiles
 from crossfold.llm.tables import perhaps_in, stored
 from crossfold.llm.words import blocks, mix, shingles, word_hashes
 
@@ -20,6 +20,8 @@ LINK = (100, 75)
 COMMON = 1 << 20
 _COUNTED = 1 << 21
 _LARGEST_LIGHT = 64
+#: Words of bitmaps that a task compares at a time.
+_AT_ONCE = 1 << 20
 
 
 def needed(size: int) -> int:
@@ -41,12 +43,12 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
 
 
 def parities(values: np.ndarray) -> np.ndarray:
-    """A bitmap of a set in 64-bit words: elements are dealt to at least as many bits as there are
-    elements, and a bit tells whether its number of elements is odd. The number of words is a power of
+    """A bitmap of a set in 64-bit words: elements are dealt to at least twice as many bits as there
+    are elements, and a bit tells whether its number of elements is odd. The number of words is a power of
     two, and the bitmap of half the length is the exclusive or of both halves.
 
     Two bitmaps of one length differ in at most as many bits as elements are in only one of the sets."""
-    words = 1 << max(0, (len(values) - 1).bit_length() - 6)
+    words = 1 << max(0, (len(values) - 1).bit_length() - 5)
     odd = np.bincount((values & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
@@ -70,6 +72,43 @@ def may_link(x: Column, y: Column, sizes: Column) -> Column:
     return F.coalesce(sum(LINK) * apart <= (LINK[0] - LINK[1]) * sizes, F.lit(False))
 
 
+def near_pairs(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs (a, b) of sets (low, high, tile, id, component, size, bits), one from each of two tiles, that are in
+    different components and that may link by their sizes and bitmaps (as ``may_link`` says)."""
+    low, high, tile, ids, component, sizes = (
+        rows.column(c).to_numpy() for c in ("low", "high", "tile", "id", "component", "size")
+    )
+    bits = rows.column("bits").combine_chunks()
+    widths, words = np.asarray(bits.value_lengths(), np.int64), np.asarray(bits.flatten()).view(np.uint64)
+    begin = np.cumsum(widths) - widths
+
+    def maps(at: np.ndarray, width: int) -> np.ndarray:
+        """The bitmaps of equal length at ``at``, folded to ``width`` words."""
+        whole = words[begin[at][:, None] + np.arange(widths[at[0]])]
+        return whole if whole.shape[1] == width else whole[:, :width] ^ whole[:, width:]
+
+    found = [np.zeros((2, 0), np.int64)]
+    for x in np.unique(widths[tile == low]):
+        left = np.flatnonzero((tile == low) & (widths == x))
+        for y in (x // 2, x, 2 * x):
+            right = np.flatnonzero((tile == high) & (widths == y))
+            if not y or not len(right):
+                continue
+            width = min(x, y)
+            others = maps(right, width)
+            step = max(1, _AT_ONCE // others.size)
+            for part in (left[i : i + step] for i in range(0, len(left), step)):
+                apart = np.bitwise_count(maps(part, width)[:, None] ^ others).sum(2, dtype=np.int64)
+                a, b = sizes[part][:, None], sizes[right]
+                good = (sum(LINK) * apart <= (LINK[0] - LINK[1]) * (a + b)) & (
+                    LINK[0] * np.minimum(a, b) >= LINK[1] * np.maximum(a, b)
+                )
+                i, j = np.nonzero(good & (component[part][:, None] != component[right]))
+                found.append(np.stack([ids[part[i]], ids[right[j]]]))
+    pairs = np.concatenate(found, 1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs.max(0)), pa.array(pairs.min(0))], ["a", "b"])
+
+
 _SUMMARY = "id bigint, size bigint, one bigint, two bigint, bits array<bigint>"
 
 
@@ -179,7 +218,7 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     Equal sets are joined first and compared once. Small sets are then looked up by pairs of their
     rarest shingles, and large ones by single rare shingles (see ``light_limit``), so a passage
     that many documents share doesn't bring them together. Candidates whose bitmaps differ too much can't
-    link (see ``parities``); all others are compared in full."""
+    link (see ``parities``); all others are compared in full. In long lists, bitmaps are compared in tiles."""
     source = documents.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     rows = stored(source.mapInArrow(_summaries, _SUMMARY), "shingle-sets")
     sets = rows.where("id is not null")
@@ -208,14 +247,24 @@ def link_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     def rows_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
         return perhaps_in(rows, "id", pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        maps = rows_of(pairs, sets).select("id", F.struct("size", "bits"))
-        near = stored(both(pairs, maps).where(may_link(F.col("x.bits"), F.col("y.bits"), F.col("x.size") + F.col("y.size"))).select("a", "b"), "near-pairs")
+    def linked(near: DataFrame) -> DataFrame:
         full = rows_of(near, source).mapInArrow(_full_sets, "id bigint, shingles array<bigint>")
         common = F.size(F.array_intersect("x", "y")).cast("bigint")
         return both(near, full).where(LINK[0] * common >= LINK[1] * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    groups = alike_components(postings, verify, LINK[1] / LINK[0])
+    def verify(pairs: DataFrame) -> DataFrame:
+        maps = rows_of(pairs, sets).select("id", F.struct("size", "bits"))
+        may = may_link(F.col("x.bits"), F.col("y.bits"), F.col("x.size") + F.col("y.size"))
+        return linked(stored(both(pairs, maps).where(may).select("a", "b"), "near-pairs"))
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        names = ["key", "low", "high"]
+        maps = rows_of(tiles.select(F.col("id").alias("a"), F.col("id").alias("b")), sets).select("id", "size", "bits")
+        met = paired_tiles(tiles.join(maps, "id")).select(*names, "tile", "id", "component", "size", "bits")
+        near = met.repartition(*names).sortWithinPartitions(*names).mapInArrow(each_meeting(near_pairs), "a bigint, b bigint")
+        return linked(stored(near.distinct(), "near-pairs"))
+
+    groups = alike_components(postings, verify, compare, LINK[1] / LINK[0])
     return (
         sets.join(classes, same, "left")
         .join(groups.withColumnRenamed("id", "first"), "first", "left")

@@ -94,6 +94,38 @@ def test_bitmaps_rule_out_no_sets_that_link(spark):
     assert sum(not r.may for r in got) >= 10  # and most of those with little in common are
 
 
+def test_tiles_give_every_pair_that_links_between_components():
+    rng, sets = np.random.default_rng(6), []
+    for size in (5, 60, 64, 90, 300):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        for changed in rng.integers(0, 1 + size // 4, 12):
+            sets.append(np.append(base[changed:], rng.integers(0, 1 << 63, rng.integers(0, changed + 1), np.uint64)))
+    n = len(sets)
+    tile, component = rng.integers(0, 2, n), rng.integers(0, n // 2, n)
+    rows = pa.table({"low": np.zeros(n, int), "high": np.ones(n, int), "tile": tile, "id": np.arange(n), "component": component,
+                     "size": [len(x) for x in sets], "bits": pa.array([ngram_join.parities(x) for x in sets], pa.list_(pa.int64()))})
+    got = {tuple(p.values()) for p in ngram_join.near_pairs(rows).to_pylist()}
+    apart = {(b, a) for a, b in combinations(range(n), 2) if tile[a] != tile[b] and component[a] != component[b]}
+    links = {(a, b) for a, b in apart if 4 * len(np.intersect1d(sets[a], sets[b])) >= 3 * len(np.union1d(sets[a], sets[b]))}
+    assert links and links <= got <= apart and len(got) < len(apart) / 2
+
+
+def test_join_finds_links_in_long_lists(spark, monkeypatch):
+    """Copies of one text with more and more changed words: most lists are long and hold several groups."""
+    monkeypatch.setattr("crossfold.llm.candidates.TILE", 4)
+    base, texts = _words(31, 120), []
+    for i in range(60):
+        own = _words(100 + i // 3, 120)
+        texts.append(" ".join([*base[: 118 - i], *own[: i + i % 3]]))
+    sets, least = [_shingles(t) for t in texts], list(range(len(texts)))
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r.doc_id: r.component_id for r in ngram_join.link_texts(_documents(spark, texts)).collect()}
+    assert got == dict(enumerate(least))
+
+
 def test_join_of_an_empty_table(spark):
     assert ngram_join.link_texts(_documents(spark, ["x"]).where("false")).count() == 0
 
