@@ -159,6 +159,23 @@ def test_exact_passages_are_found_around_a_common_sentence(spark):
     assert {(300 + i, i) for i in range(300)} <= exact
 
 
+@pytest.mark.parametrize("shared", [0, 12, 25])
+def test_changed_passages_are_found_around_a_common_sentence(spark, shared):
+    # made-up passages of 60 words, each in two documents with one word changed, around words that all of them have
+    common, texts, rng = _words(81, shared), [], np.random.default_rng(82)
+    for copy in range(2):
+        for i in range(300):
+            own, at = _words(2000 + i, 60 - shared), i % (61 - shared)
+            passage = own[:at] + common + own[at:]
+            if copy:
+                passage[rng.integers(0, 60)] = "changed"
+            texts.append(" ".join(_words(5000 + 2 * i + copy, 40) + passage + _words(9000 + 2 * i + copy, 40)))
+    got = passages.repeated_passages(_documents(spark, texts)).collect()
+    found = {(r.doc_id, r.other_doc_id) for r in got}
+    assert len(found & {(300 + i, i) for i in range(300)}) >= 285
+    assert all(a - b == 300 for a, b in found)
+
+
 def test_repeated_lines_go_once(spark):
     notice = "This notice stands under every page of the made-up site, year 2001."
     texts = [f"first text of its own here\n{notice}\nshort", f"{notice}\nshort\nanother text of its own",
