@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ _FOUND = "anchor bigint, window bigint, given bigint, id bigint, score bigint"
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """One row per vector; shorter ones end in zeros."""
     held = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    sizes = np.asarray(pa.compute.list_value_length(held), np.int64)
+    sizes = np.asarray(pc.list_value_length(held), np.int64)
     out = np.zeros((len(held), int(sizes.max(initial=1))))
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     out[np.repeat(np.arange(len(held)), sizes), place] = np.asarray(held.flatten())

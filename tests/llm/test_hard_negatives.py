@@ -1,6 +1,7 @@
 """Hard negatives on small made-up vectors, against scoring all pairs."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from crossfold.llm import hard_negatives as hn
@@ -63,3 +64,9 @@ def test_bounds_leave_out_what_cannot_be_among_the_first():
     assert near[46:49].all() and np.flatnonzero(near).tolist() == list(range(42, 53))
     assert hn.reaching(scores - np.inf, scores + np.inf, [(20, 50)], 3).all()
     assert not hn.reaching(scores, scores, [], 3).any()
+
+
+def test_vectors_are_read_where_nothing_else_has_loaded_arrow_functions(monkeypatch):
+    vectors = pa.array([[1.0], [2.0, 3.0]])
+    monkeypatch.delattr(pa, "compute", raising=False)
+    assert hn._matrix(vectors).tolist() == [[1.0, 0.0], [2.0, 3.0]]
