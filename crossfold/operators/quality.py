@@ -72,18 +72,15 @@ def reconcile_sheet_totals(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tol
         *BLOCK_KEY, is_totals.alias("_totals"), "cells", "total", F.explode("years").alias("y")
     )
     position = F.col("y.position")
-    num = F.when(~F.col("_totals"), to_number(F.coalesce(F.get(F.col("cells"), position), F.lit(""))))
-    reported = F.when(F.col("_totals"), F.coalesce(F.get(F.col("total"), position), F.lit("")))
-    g = rows.groupBy(*BLOCK_KEY, position.alias("position"), F.col("y.year").alias("year")).agg(
-        F.coalesce(F.sum(num), F.lit(0.0)).alias("computed"),
-        F.max(reported).alias("reported"),
+    # Numbers are added up in place; texts, or whole rows of cells, would be sorted once per year column.
+    text = F.coalesce(F.get(F.when(F.col("_totals"), F.col("total")).otherwise(F.col("cells")), position), F.lit(""))
+    values = rows.select(*BLOCK_KEY, position.alias("position"), F.col("y.year").alias("year"), "_totals", to_number(text).alias("v"))
+    g = values.groupBy(*BLOCK_KEY, "position", "year").agg(
+        F.coalesce(F.sum(F.when(~F.col("_totals"), F.col("v"))), F.lit(0.0)).alias("computed"),
+        F.max(F.when(F.col("_totals"), F.col("v"))).alias("reported"),
     )
-    return g.where(is_number(F.col("reported"))).select(
-        *BLOCK_KEY,
-        "year",
-        "computed",
-        F.col("reported").cast("double").alias("reported"),
-        (F.abs(F.col("computed") - F.col("reported").cast("double")) <= tolerance).alias("matches"),
+    return g.where(F.col("reported").isNotNull()).select(
+        *BLOCK_KEY, "year", "computed", "reported", (F.abs(F.col("computed") - F.col("reported")) <= tolerance).alias("matches")
     )
 
 

@@ -92,6 +92,15 @@ def test_place_variants_fold_together(spark):
     assert got == [("SÃO PAULO", sorted(["SÃO PAULO", "São Paulo ", "SÃO PAULO"]), 3)]
 
 
+def test_totals_are_added_up_without_sorting_cells(spark, capsys):
+    def sorts(df):
+        df.explain()
+        return capsys.readouterr().out.count("SortAggregate")
+
+    grid = golden_grid(spark)
+    assert sorts(quality.reconcile_sheet_totals(grid)) == sorts(bx.slice_blocks(grid))
+
+
 def test_totals_are_reconciled(spark):
     b = _block("GLP TOTAL (t)", months=[("Janeiro", "1", "2"), ("Fevereiro", "1.5", "n/d")])
     b[7] = row("Total do Ano", "2.5", "9")
