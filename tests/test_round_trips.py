@@ -95,6 +95,15 @@ def test_block_csvs_compile_back_to_the_same_facts(spark, scratch):
     assert read_file_listing(spark, f"{scratch}/blocks").where(~F.col("path").endswith("_SUCCESS")).count() == 1
 
 
+def test_small_folders_are_written_by_several_tasks(spark, scratch):
+    at = dt.datetime(2027, 1, 1)
+    facts = _facts(spark, [(dt.date(2020, 1, 1), f"place {i}", "GLP TOTAL", "t", float(i), at) for i in range(40)])
+    write_partitioned_parquet(facts, f"{scratch}/facts")
+    files = read_file_listing(spark, f"{scratch}/facts", "*.parquet").select(F.regexp_extract("path", "part-([0-9]+)", 1))
+    assert files.count() == 40 and files.distinct().count() > 3
+    assert scan_partitioned_parquet(spark, f"{scratch}/facts").count() == 40
+
+
 def test_route_check_is_empty(spark, data_dir, scratch):
     grid = read_table(spark, os.path.join(data_dir, "odd"), "sheet_grid")
     assert extraction_route_check(grid, scratch).count() == 0
