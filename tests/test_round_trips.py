@@ -95,6 +95,13 @@ def test_block_csvs_compile_back_to_the_same_facts(spark, scratch):
     assert read_file_listing(spark, f"{scratch}/blocks").where(~F.col("path").endswith("_SUCCESS")).count() == 1
 
 
+def test_a_block_has_one_folder(spark, scratch):
+    write_block_csv(golden_grid(spark), f"{scratch}/blocks")
+    paths = [r.path.split("/blocks/")[1] for r in read_file_listing(spark, f"{scratch}/blocks", "*.txt").collect()]
+    assert len(paths) == 2 and {p.count("/") for p in paths} == {2}
+    assert all("/block=golden.xls" in p for p in paths)
+
+
 def test_small_folders_are_written_by_several_tasks(spark, scratch):
     at = dt.datetime(2027, 1, 1)
     facts = _facts(spark, [(dt.date(2020, 1, 1), f"place {i}", "GLP TOTAL", "t", float(i), at) for i in range(40)])
