@@ -131,6 +131,15 @@ def test_contents_are_read_once_however_many_batches(spark, scratch):
     assert results[0] == results[1] == sorted((f"{i % 90}.csv", i + 1.0) for i in range(10, 100))
 
 
+def test_batches_grow_with_the_files_that_wait(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ic, "MOST_BATCHES", 2, raising=False)
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType())])
+    files = spark.createDataFrame([_block_file(f"{i}.csv", i, f"{i + 1}.0") for i in range(5)], schema)
+    assert ic.run_incremental_compile(files, scratch, 1) == 2
+    assert sorted(r.volume for r in ic.read_compiled(spark, scratch).collect()) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert ic.run_incremental_compile(files, scratch, 1) == 0
+
+
 def test_streams_take_files_older_than_a_week(spark, scratch):
     key = (dt.date(2020, 1, 1), "PARÁ", "GLP TOTAL", "t")
     for i, age in enumerate((0, 30)):
