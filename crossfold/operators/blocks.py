@@ -61,20 +61,22 @@ def find_anchors(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, dedupe: bool
 
 
 def slice_blocks(
-    grid: DataFrame, anchors: DataFrame | None = None, layout: Layout = DEFAULT_LAYOUT
+    grid: DataFrame, anchors: DataFrame | None = None, layout: Layout = DEFAULT_LAYOUT, tasks: int | None = None
 ) -> DataFrame:
     """The anchor row and the next ``height - 1`` rows of every block, as present in the grid.
 
     Blocks closer than ``height`` rows share rows, which then appear under each block; the
-    last block of a sheet ends with the sheet."""
-    rows = distinct_grid(grid)
+    last block of a sheet ends with the sheet. With ``tasks``, rows are dealt to that many, and so
+    are the blocks."""
+    rows = distinct_grid(grid if tasks is None else grid.repartition(tasks, "sheet_id", "row_idx"))
     if anchors is None:
         anchors = find_anchors(grid, layout)
     members = anchors.select(
         *BLOCK_KEY,
         F.explode(F.sequence(F.col("anchor_idx"), F.col("anchor_idx") + (layout.height - 1))).alias("row_idx"),
     )
-    return members.join(rows, ["sheet_id", "row_idx"]).select(*BLOCK_KEY, "row_idx", "cells")
+    blocks = members.join(rows, ["sheet_id", "row_idx"]).select(*BLOCK_KEY, "row_idx", "cells")
+    return blocks if tasks is None else blocks.repartition(tasks, *BLOCK_KEY)
 
 
 def _block_window() -> Window:

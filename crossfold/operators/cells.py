@@ -40,11 +40,11 @@ def with_year_columns(ann: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
     )
 
 
-def block_value_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def block_value_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tasks: int | None = None) -> DataFrame:
     """``sheet_id, anchor_idx, product, row_idx, title, unit, uf, reason, dados, cells, _years,
     _from_c, kind``: every month row of an accepted block (``kind = 'month'``) and the anchor
     row of every rejected block (``kind = 'rejected'``, with its reason)."""
-    ann = with_year_columns(annotate_blocks(slice_blocks(grid, layout=layout), layout), layout)
+    ann = with_year_columns(annotate_blocks(slice_blocks(grid, layout=layout, tasks=tasks), layout), layout)
     reason = reject_reason(F.col("geo_row"), F.col("header_row"))
     month = reason.isNull() & is_month_row(layout)
     rejected = reason.isNotNull() & (F.col("row_idx") == F.col("anchor_idx"))
@@ -88,9 +88,9 @@ def cells_from_rows(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     )
 
 
-def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def classify_block_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, tasks: int | None = None) -> DataFrame:
     """Every value cell of accepted blocks, classified (see ``cells_from_rows``)."""
-    return cells_from_rows(block_value_rows(grid, layout), layout)
+    return cells_from_rows(block_value_rows(grid, layout, tasks), layout)
 
 
 def materialize_block_rows(grid: DataFrame, path: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

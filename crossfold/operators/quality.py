@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfold.functions import is_number, month_index, month_start, to_number
@@ -21,6 +21,10 @@ from crossfold.operators.blocks import (
     slice_blocks,
 )
 from crossfold.operators.cells import classify_block_cells, quarantine_from_cells
+from crossfold.sources.tables import row_tasks
+
+#: Sheet rows whose values one task sorts at a time; a row may hold dozens of them.
+GRID_ROWS = 100_000
 
 
 def quarantine_non_numeric_cells(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -176,16 +180,28 @@ FROM f GROUP BY fold HAVING count(DISTINCT uf) >= 2
 
 def conflicting_source_volumes(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per product, unit, place and month with at least two different volumes: the sheets and
-    blocks that state one, how many volumes there are, and the smallest and greatest."""
-    cells = classify_block_cells(grid, layout).where(F.col("kind") == "number")
+    blocks that state one, how many volumes there are, and the smallest and greatest.
+
+    Different sheets, blocks and volumes are counted by their ranks in sorted rows, which are dealt to more
+    tasks the more there are."""
+    tasks = row_tasks(grid, GRID_ROWS)
+    cells = classify_block_cells(grid, layout, tasks).where(F.col("kind") == "number")
     month = month_start(F.col("year").cast("int"), month_index(F.col("dados"), layout.months))
+    key = ("product", "unit", "uf", "year_month")
     values = cells.select("product", "unit", "uf", month.alias("year_month"), "sheet_id", "anchor_idx", F.col("value").cast("double").alias("v"))
+    same = Window.partitionBy(*key)
+    ranked = (
+        values.repartition(tasks, *key)
+        .withColumn("_volume", F.dense_rank().over(same.orderBy("v")))
+        .withColumn("_block", F.dense_rank().over(same.orderBy("sheet_id", "anchor_idx")))
+        .withColumn("_sheet", F.dense_rank().over(same.orderBy("sheet_id")))
+    )
     return (
-        values.groupBy("product", "unit", "uf", "year_month")
+        ranked.groupBy(*key)
         .agg(
-            F.count_distinct("sheet_id").alias("sheets"),
-            F.count_distinct("sheet_id", "anchor_idx").alias("blocks"),
-            F.count_distinct("v").alias("volumes"),
+            F.max("_sheet").cast("bigint").alias("sheets"),
+            F.max("_block").cast("bigint").alias("blocks"),
+            F.max("_volume").cast("bigint").alias("volumes"),
             F.min("v").alias("lowest"),
             F.max("v").alias("highest"),
         )
