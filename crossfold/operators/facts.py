@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfold.layout import FACT_COLUMNS, FACT_KEY, MONTHS, SERIES
+from crossfold.sources.tables import row_tasks
 
 # The current-facts reduction in DuckDB, shared by the statements below.
 CURRENT_FACTS_SQL = """
@@ -383,8 +384,10 @@ LIMIT 20
 
 def facts_release_diff(history: DataFrame) -> DataFrame:
     """Per key with two or more loads, the latest load's volume against the previous one's,
-    where they differ. The window holds one row per load of a key."""
-    per_load = history.dropDuplicates().groupBy(*FACT_KEY, "created_at").agg(F.sum("volume").alias("volume"))
+    where they differ. The window holds one row per load of a key. Rows are dealt by key once, to more tasks
+    the more there are, and all steps work on what a task has."""
+    dealt = history.repartition(row_tasks(history), *FACT_KEY)
+    per_load = dealt.dropDuplicates().groupBy(*FACT_KEY, "created_at").agg(F.sum("volume").alias("volume"))
     w = Window.partitionBy(*FACT_KEY).orderBy(F.desc("created_at"))
     ranked = per_load.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
     pairs = ranked.groupBy(*FACT_KEY).agg(
