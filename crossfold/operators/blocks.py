@@ -67,7 +67,7 @@ def slice_blocks(
 
     Blocks closer than ``height`` rows share rows, which then appear under each block; the
     last block of a sheet ends with the sheet. With ``tasks``, rows are dealt to that many, and so
-    are the blocks."""
+    are the blocks. The join merges sorted rows, so no row numbers are gathered to be sent to every task."""
     rows = distinct_grid(grid if tasks is None else grid.repartition(tasks, "sheet_id", "row_idx"))
     if anchors is None:
         anchors = find_anchors(grid, layout)
@@ -75,7 +75,7 @@ def slice_blocks(
         *BLOCK_KEY,
         F.explode(F.sequence(F.col("anchor_idx"), F.col("anchor_idx") + (layout.height - 1))).alias("row_idx"),
     )
-    blocks = members.join(rows, ["sheet_id", "row_idx"]).select(*BLOCK_KEY, "row_idx", "cells")
+    blocks = members.hint("merge").join(rows, ["sheet_id", "row_idx"]).select(*BLOCK_KEY, "row_idx", "cells")
     return blocks if tasks is None else blocks.repartition(tasks, *BLOCK_KEY)
 
 
