@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crossfold.llm import fingerprints, language_id, line_dedup, mixing, ngram_join, packing, passages, sharding
+from crossfold.llm.components import stars
 from crossfold.llm.tokens import encoder, vocabulary_path
 from pyspark.sql import functions as F
 
@@ -198,6 +199,23 @@ def test_long_lines_are_compared_in_small_parts(monkeypatch):
     assert whole == set(zip(*(x.tolist() for x in line_dedup.alike_lines(lines, left, right)))) == {(i, i + 1) for i in range(0, 60, 2)}
 
 
+def test_tiles_join_alike_lines_and_compare_few_pairs_in_full(monkeypatch):
+    # made-up lines: each group shares a template, and some pairs a longer part
+    lines = [" ".join(_words(i // 2 % 3, 12) + _words(1000 + i // 2, 2 + i % 40) + [str(i)]) for i in range(240)]
+    near = {(i, j) for i in range(240) for j in range(i) if line_dedup.line_similarity(lines[i], lines[j]) >= 0.75}
+    tile = np.arange(240) % 2
+    rows = pa.table({"low": np.zeros(240, np.int64), "high": np.ones(240, np.int64), "tile": tile, "id": np.arange(240),
+                     "component": np.arange(240), "line": lines})
+    compared, whole = [], line_dedup.line_similarity
+    monkeypatch.setattr(line_dedup, "line_similarity", lambda a, b: compared.append((a, b)) or whole(a, b))
+    monkeypatch.setattr(line_dedup, "_alike_places", lambda lines, first: pytest.fail("compared all lines in full"))
+    found = line_dedup._tile_links(rows)
+    want = stars(*np.array([p for p in near if tile[p[0]] != tile[p[1]]]).T)
+    got = stars(*(x.to_numpy() for x in found.columns))
+    assert len(want[0]) > 20 and [x.tolist() for x in got] == [x.tolist() for x in want]
+    assert len(compared) <= 240
+
+
 def test_near_copies_meet_among_many_lines_of_one_template(spark):
     # made-up lines: a common template, a part that two lines share, and a word of their own
     template, rng = " ".join(_words(70, 9)), np.random.default_rng(8)
