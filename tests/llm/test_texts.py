@@ -326,6 +326,13 @@ def test_held_out_texts_are_recognised(spark):
     assert language_id.fit(rows.where("false")) is None
 
 
+def test_language_tasks_hold_texts_without_pandas():
+    # each Python process of a task would load it, and copy a batch's texts into its strings
+    check = "import sys, crossfold.llm.language_id; print('pandas' in sys.modules)"
+    run = subprocess.run([sys.executable, "-c", check], capture_output=True, text=True, check=True)
+    assert run.stdout.strip() == "False"
+
+
 def test_a_rare_language_is_learned_from_all_parts_of_long_texts(spark):
     # made-up languages: the rare one has other letters, and opens with a header in the common one
     common = [" ".join(rng.choice(["lorem", "ipsum", "dolor", "sit"], 60)) for rng in map(np.random.default_rng, range(3000))]
